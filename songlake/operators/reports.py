@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 from songlake.functions import columns as C
 from songlake.operators.dimensions import build_songs, plays
 
-ONE = F.lit(1)
 
 
 def _count_if(cond) -> F.Column:
-    return F.count(F.when(cond, ONE))
+    return F.count(F.when(cond, F.lit(1)))
 
 
 def _with_user(df: DataFrame) -> DataFrame:
@@ -32,7 +31,7 @@ def listener_totals(df: DataFrame, keys: list, extra: dict | None = None) -> Dat
     """
     extra = extra or {}
     per_user = df.groupBy(*keys, "user_id").agg(
-        F.count(ONE).alias("plays"), *[_count_if(c).alias(n) for n, c in extra.items()]
+        F.count(F.lit(1)).alias("plays"), *[_count_if(c).alias(n) for n, c in extra.items()]
     )
     return per_user.groupBy(*keys).agg(
         F.sum("plays").alias("plays"),
@@ -75,12 +74,12 @@ def _active_users(log: DataFrame, keys: dict) -> DataFrame:
         *[c.alias(k) for k, c in keys.items()], "user_id", "level", "page"
     )
     per_user = rows.groupBy(*keys, "user_id").agg(
-        F.max(F.when(F.col("level") == "paid", ONE).otherwise(0)).alias("paid"),
+        F.max(F.when(F.col("level") == "paid", F.lit(1)).otherwise(0)).alias("paid"),
         _count_if(C.is_play("page")).alias("plays"),
     )
     out = per_user.groupBy(*keys).agg(
         F.count("user_id").alias("active_users"),
-        F.count(F.when(F.col("user_id").isNotNull() & (F.col("paid") == 1), ONE)).alias("paid_users"),
+        F.count(F.when(F.col("user_id").isNotNull() & (F.col("paid") == 1), F.lit(1))).alias("paid_users"),
         F.sum("plays").alias("plays"),
     )
     return out.where(F.col("active_users") > 0)
@@ -99,7 +98,7 @@ def monthly_active_users(log: DataFrame) -> DataFrame:
 def level_play_share(log: DataFrame) -> DataFrame:
     d = C.utc_date("ts")
     counts = plays(log).groupBy(F.year(d).alias("year"), F.month(d).alias("month"), "level").agg(
-        F.count(ONE).alias("plays")
+        F.count(F.lit(1)).alias("plays")
     )
     month_total = F.sum("plays").over(Window.partitionBy("year", "month"))
     return counts.withColumn("share", F.col("plays") / month_total)
@@ -112,7 +111,7 @@ def session_summary(log: DataFrame) -> DataFrame:
     return rows.groupBy("user_id", F.col("sessionId").alias("session_id")).agg(
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
-        F.count(ONE).alias("events"),
+        F.count(F.lit(1)).alias("events"),
         _count_if(is_p).alias("plays"),
         F.coalesce(F.sum(F.when(is_p, F.col("length"))), F.lit(0.0)).alias("listened_seconds"),
         F.countDistinct(F.when(is_p, F.col("song"))).alias("distinct_songs"),
@@ -122,7 +121,7 @@ def session_summary(log: DataFrame) -> DataFrame:
 def user_listening_time(log: DataFrame) -> DataFrame:
     p = _with_user(plays(log)).where(F.col("user_id").isNotNull())
     return p.groupBy("user_id").agg(
-        F.count(ONE).alias("plays"),
+        F.count(F.lit(1)).alias("plays"),
         (F.coalesce(F.sum("length"), F.lit(0.0)) / 3600.0).alias("listened_hours"),
         F.countDistinct("song").alias("distinct_songs"),
         F.min("ts").alias("first_play_ts"),
@@ -150,7 +149,7 @@ def error_rate_by_platform(log: DataFrame) -> DataFrame:
     d = C.utc_date("ts")
     out = log.groupBy(
         C.platform("userAgent").alias("platform"), F.year(d).alias("year"), F.month(d).alias("month")
-    ).agg(F.count(ONE).alias("requests"), _count_if(F.col("status") == 404).alias("errors"))
+    ).agg(F.count(F.lit(1)).alias("requests"), _count_if(F.col("status") == 404).alias("errors"))
     return out.withColumn("error_rate", F.col("errors") / F.col("requests"))
 
 
@@ -170,7 +169,7 @@ def first_play_cohorts(log: DataFrame) -> DataFrame:
     return (
         months.withColumn("cohort_month", cohort)
         .groupBy("cohort_month", "activity_month")
-        .agg(F.count(ONE).alias("users"))
+        .agg(F.count(F.lit(1)).alias("users"))
     )
 
 
@@ -209,10 +208,10 @@ def upgrade_funnel(log: DataFrame) -> DataFrame:
         .distinct()
     )
     counts = [
-        users.select(F.lit(1).alias("step"), F.lit("active").alias("step_name"), F.count(ONE).alias("users")),
+        users.select(F.lit(1).alias("step"), F.lit("active").alias("step_name"), F.count(F.lit(1)).alias("users")),
         users.select(F.lit(2), F.lit("played"), F.count("first_play")),
-        visited.select(F.lit(3), F.lit("visited_upgrade"), F.count(ONE)),
-        submitted.select(F.lit(4), F.lit("submitted_upgrade"), F.count(ONE)),
+        visited.select(F.lit(3), F.lit("visited_upgrade"), F.count(F.lit(1))),
+        submitted.select(F.lit(4), F.lit("submitted_upgrade"), F.count(F.lit(1))),
     ]
     out = counts[0]
     for c in counts[1:]:
@@ -243,7 +242,7 @@ def shared_title_report(song_records: DataFrame, log: DataFrame) -> DataFrame:
         .agg(F.countDistinct("song_id").alias("songs"), F.countDistinct("artist_id").alias("artists"))
         .where(F.col("songs") >= 2)
     )
-    play_counts = plays(log).groupBy(F.col("song").alias("title")).agg(F.count(ONE).alias("plays"))
+    play_counts = plays(log).groupBy(F.col("song").alias("title")).agg(F.count(F.lit(1)).alias("plays"))
     return shared.join(play_counts, "title", "left").select(
         "title", "songs", "artists", F.coalesce("plays", F.lit(0)).cast("long").alias("plays")
     )
@@ -255,7 +254,7 @@ def artist_reach(log: DataFrame, song_records: DataFrame) -> DataFrame:
 
     m = strict_matches(log, song_records)
     return m.groupBy("artist_id").agg(
-        F.count(ONE).alias("plays"),
+        F.count(F.lit(1)).alias("plays"),
         F.countDistinct("user_id").alias("listeners"),
         F.countDistinct("song_id").alias("songs"),
     )
