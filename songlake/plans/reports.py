@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from songlake.operators import dimensions as D
 from songlake.operators import reports as R
+from songlake.operators import quality as Q
+from songlake.operators import sequences as S
 from songlake.sources.lake import load_input
 
 
@@ -154,3 +156,37 @@ def shared_title_report(spark: SparkSession, root: str) -> DataFrame:
 
 def artist_reach(spark: SparkSession, root: str) -> DataFrame:
     return R.artist_reach(_log(spark, root), _songs(spark, root))
+
+
+# Sequences within users and sessions.
+def inactivity_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return S.inactivity_sessions(_log(spark, root))
+
+
+def next_song_transitions(spark: SparkSession, root: str) -> DataFrame:
+    return S.next_song_transitions(_log(spark, root))
+
+
+def song_feedback(spark: SparkSession, root: str) -> DataFrame:
+    return S.song_feedback(_log(spark, root))
+
+
+def upgrade_conversion_time(spark: SparkSession, root: str) -> DataFrame:
+    return S.upgrade_conversion_time(_log(spark, root))
+
+
+def listening_streaks(spark: SparkSession, root: str) -> DataFrame:
+    return S.listening_streaks(_log(spark, root))
+
+
+# Data quality.
+def feed_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    return Q.feed_quality_report(_songs(spark, root), _log(spark, root))
+
+
+def duplicate_event_report(spark: SparkSession, root: str) -> DataFrame:
+    return Q.duplicate_event_report(_log(spark, root))
+
+
+def artist_description_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return Q.artist_description_conflicts(_songs(spark, root))
