@@ -7,9 +7,12 @@ DataFrame; nothing is collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from songlake.operators import dimensions as D
 from songlake.operators import reports as R
+from songlake.operators import approx as AP
+from songlake.operators import graph as G
 from songlake.operators import quality as Q
 from songlake.operators import sequences as S
 from songlake.sources.lake import load_input
@@ -190,3 +193,52 @@ def duplicate_event_report(spark: SparkSession, root: str) -> DataFrame:
 
 def artist_description_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return Q.artist_description_conflicts(_songs(spark, root))
+
+
+# Approximate answers and graph scores.
+def approx_distinct_listeners(spark: SparkSession, root: str) -> DataFrame:
+    return AP.approx_distinct_listeners(_log(spark, root))
+
+
+def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    return AP.approx_daily_active_users(_log(spark, root))
+
+
+def approx_session_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return AP.approx_session_length_quantiles(_log(spark, root))
+
+
+def approx_heavy_songs(spark: SparkSession, root: str) -> DataFrame:
+    return AP.approx_heavy_songs(_log(spark, root))
+
+
+def song_rank_by_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Stationary random-walk rank of songs over consecutive-play transitions."""
+    from songlake.sources.lake import checkpoint_dir
+
+    checkpoint_dir(spark)
+    t = S.next_song_transitions(_log(spark, root))
+    edges = t.select(F.col("from_song").alias("src"), F.col("to_song").alias("dst"), F.col("transitions").cast("double").alias("weight"))
+    return G.stationary_rank(edges).select(F.col("node").alias("song"), "rank")
+
+
+# Models.
+def song_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    from songlake.operators import learning as ML
+    from songlake.sources.lake import checkpoint_dir
+
+    checkpoint_dir(spark)
+    return ML.recommend_songs(_log(spark, root), D.build_songs(_songs(spark, root)))
+
+
+def listener_clusters(spark: SparkSession, root: str) -> DataFrame:
+    from songlake.operators import learning as ML
+
+    return ML.listener_clusters(_log(spark, root))
+
+
+def churn_prediction(spark: SparkSession, root: str) -> DataFrame:
+    """Churn probability after 2019-01-01 for users active and not cancelled before it."""
+    from songlake.operators import learning as ML
+
+    return ML.churn_scores(_log(spark, root))
