@@ -198,3 +198,38 @@ def listening_streaks(log: DataFrame) -> DataFrame:
         F.col("b.n").alias("longest_streak"),
         F.col("b.start").alias("streak_start"),
     )
+
+
+def co_listened_songs(log: DataFrame, min_sessions: int = 20) -> DataFrame:
+    """Song pairs played in at least ``min_sessions`` of the same (user, app session).
+
+    A pair can only reach the threshold if each of its songs does, so only
+    songs present in ``min_sessions`` sessions or more are paired, within each
+    session's sorted set of distinct songs. Counts are exact.
+    """
+    played = (
+        log.where(C.is_play("page") & F.col("song").isNotNull())
+        .select(C.user_id("userId").alias("user_id"), "sessionId", "song")
+        .where(F.col("user_id").isNotNull())
+        .distinct()
+    )
+    frequent = played.groupBy("song").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_sessions).select("song")
+    sets = (
+        played.join(frequent, "song", "left_semi")
+        .groupBy("user_id", "sessionId")
+        .agg(F.array_sort(F.collect_list("song")).alias("s"))
+        .where(F.size("s") >= 2)
+    )
+    pairs = sets.select(
+        F.explode(
+            F.expr(
+                "flatten(transform(sequence(1, size(s) - 1), i -> "
+                "transform(slice(s, i + 1, size(s) - i), b -> named_struct('a', s[i - 1], 'b', b))))"
+            )
+        ).alias("p")
+    )
+    return (
+        pairs.groupBy(F.col("p.a").alias("song_a"), F.col("p.b").alias("song_b"))
+        .agg(F.count(F.lit(1)).alias("sessions"))
+        .where(F.col("sessions") >= min_sessions)
+    )

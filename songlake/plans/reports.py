@@ -170,6 +170,10 @@ def next_song_transitions(spark: SparkSession, root: str) -> DataFrame:
     return S.next_song_transitions(_log(spark, root))
 
 
+def co_listened_songs(spark: SparkSession, root: str) -> DataFrame:
+    return S.co_listened_songs(_log(spark, root))
+
+
 def song_feedback(spark: SparkSession, root: str) -> DataFrame:
     return S.song_feedback(_log(spark, root))
 

@@ -26,6 +26,12 @@ def load_input(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+# Layouts whose partition columns take many values (one folder per artist and
+# year): each value is written by one task, spread over a fixed number of
+# tasks. Other layouts have few values (months) and are rebalanced by size.
+MANY_VALUED = {"songs"}
+
+
 def write_table(
     df: DataFrame,
     root: str,
@@ -37,8 +43,13 @@ def write_table(
 
     ``replace="table"`` clears the whole table first; ``replace="partitions"``
     replaces only the partitions that occur in ``df`` and keeps all others.
-    Partitioned writes are first clustered on the partition columns so each
-    task writes few files, and AQE may split a large partition value.
+
+    Partitioned writes are clustered before writing. For a layout with few
+    partition values (a month), the ``rebalance`` hint lets adaptive execution
+    split a large value over several size-bounded tasks and merge small ones,
+    so a heavy month never lands in one task. For a many-valued layout, rows
+    are hash partitioned on the partition columns into a fixed number of tasks,
+    so each folder gets one file and no single task writes them all.
     """
     if replace not in ("table", "partitions"):
         raise ValueError("replace must be 'table' or 'partitions'")
@@ -46,8 +57,10 @@ def write_table(
         partition_by = TABLES[name][1] if name in TABLES else []
     path = table_path(root, name)
     writer_df = df
-    if partition_by:
-        writer_df = df.repartition(*partition_by)
+    if partition_by and name in MANY_VALUED:
+        writer_df = df.repartition(4 * df.sparkSession.sparkContext.defaultParallelism, *partition_by)
+    elif partition_by:
+        writer_df = df.hint("rebalance", *partition_by)
     writer = writer_df.write.mode("overwrite")
     if replace == "partitions":
         writer = writer.option("partitionOverwriteMode", "dynamic")
