@@ -38,14 +38,18 @@ def preceding_max(
     """Adds ``out``: the max of ``value`` over the earlier rows of the same ``keys``.
 
     Rows are ordered by ``order``, whose first column must be ``ts``; with
-    ``inclusive`` the row itself counts too. NULL values are ignored and NULL
-    keys form their own group. The scan runs as a window per (keys, time
+    ``inclusive`` the row itself and every row tied with it in ``order`` count
+    too, so tied rows always get the same result. NULL values are ignored and
+    NULL keys form their own group. The scan runs as a window per (keys, time
     bucket) plus a prefix max over per-bucket maxima, joined back on (keys,
     bucket), so no single task has to hold all rows of one key.
     """
     d = df.withColumn("_bucket", C.floor_div(ts, bucket_ms)).withColumn("_v", value)
-    frame_end = Window.currentRow if inclusive else -1
-    w_in = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
+    w_in = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    if inclusive:
+        w_in = w_in.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    else:
+        w_in = w_in.rowsBetween(Window.unboundedPreceding, -1)
     inside = d.withColumn("_in", F.max("_v").over(w_in))
     w_b = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     summary = (
