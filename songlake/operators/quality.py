@@ -10,40 +10,68 @@ from pyspark.sql import types as T
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """One row per column: rows, NULLs, blank strings and exact distinct non-NULL values.
 
-    All counts come from one aggregation over the table; the single result
-    row is then unpivoted.
+    NULL and blank counts come from one plain aggregation. Distinct counts come
+    from one narrow unpivot of (column, value) pairs, each value kept in a slot
+    of its own type so equality is that of the column's type; duplicates are
+    dropped map-side before the shuffle. This avoids one wide copy of every
+    row per distinct count.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(df.schema.fields):
+    fields = df.schema.fields
+    counts = [F.count(F.lit(1)).alias("_rows")]
+    for i, f in enumerate(fields):
         c = F.col(f"`{f.name}`")
-        aggs.append(F.count(c).alias(f"_n{i}"))
-        if isinstance(f.dataType, T.StringType):
-            aggs.append(F.count(F.when(c.rlike(r"^\s*$"), F.lit(1))).alias(f"_b{i}"))
-        else:
-            aggs.append(F.lit(0).cast("long").alias(f"_b{i}"))
-        aggs.append(F.countDistinct(c).alias(f"_d{i}"))
-    one = df.agg(*aggs)
-    rows = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(f.name).alias("column_name"),
-                    (F.col("_rows") - F.col(f"_n{i}")).alias("null_count"),
-                    F.col(f"_b{i}").alias("blank_count"),
-                    F.col(f"_d{i}").alias("distinct_count"),
-                )
-                for i, f in enumerate(df.schema.fields)
-            ]
+        counts.append(F.count(c).alias(f"_n{i}"))
+        blank = F.count(F.when(c.rlike(r"^\s*$"), F.lit(1))) if isinstance(f.dataType, T.StringType) else F.lit(0)
+        counts.append(blank.cast("long").alias(f"_b{i}"))
+    stats = df.agg(*counts).select(
+        F.col("_rows").alias("row_count"),
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i).alias("idx"),
+                        (F.col("_rows") - F.col(f"_n{i}")).alias("null_count"),
+                        F.col(f"_b{i}").alias("blank_count"),
+                    )
+                    for i in range(len(fields))
+                ]
+            )
+        ).alias("p"),
+    ).select("row_count", "p.*")
+
+    slots = {"s": T.StringType(), "d": T.DoubleType(), "l": T.LongType()}
+
+    def slot_of(dt):
+        if isinstance(dt, T.StringType):
+            return "s"
+        if isinstance(dt, (T.DoubleType, T.FloatType)):
+            return "d"
+        if isinstance(dt, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
+            return "l"
+        return "s"
+
+    def cell(i, f):
+        c = F.col(f"`{f.name}`")
+        slot = slot_of(f.dataType)
+        vals = {k: (c.cast(t) if k == slot else F.lit(None).cast(t)) for k, t in slots.items()}
+        return F.struct(F.lit(i).alias("idx"), *[v.alias(k) for k, v in vals.items()])
+
+    pairs = df.select(F.explode(F.array(*[cell(i, f) for i, f in enumerate(fields)])).alias("v")).select("v.*")
+    present = pairs.where(F.col("s").isNotNull() | F.col("d").isNotNull() | F.col("l").isNotNull())
+    distinct = present.distinct().groupBy("idx").agg(F.count(F.lit(1)).alias("distinct_count"))
+    names = df.sparkSession.createDataFrame([(i, f.name) for i, f in enumerate(fields)], "idx int, column_name string")
+    return (
+        stats.join(names, "idx")
+        .join(distinct, "idx", "left")
+        .select(
+            F.lit(table_name).alias("table_name"),
+            "column_name",
+            "row_count",
+            "null_count",
+            "blank_count",
+            F.coalesce("distinct_count", F.lit(0)).cast("long").alias("distinct_count"),
         )
     )
-    return one.select(F.col("_rows").alias("row_count"), rows.alias("p")).select(
-        F.lit(table_name).alias("table_name"),
-        "p.column_name",
-        "row_count",
-        "p.null_count",
-        "p.blank_count",
-        "p.distinct_count",
-    )
 
 
 def feed_quality_report(song_records: DataFrame, log: DataFrame) -> DataFrame:
