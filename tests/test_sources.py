@@ -103,6 +103,10 @@ def test_song_file_tree_reader_skips_shallow_files(spark, workdir):
         fh.write('{"song_id": "S2"}')
     rows = FD.read_song_feed(spark, workdir).collect()
     assert [(r.track_id, r.song_id, r.year) for r in rows] == [("TRX", "S1", 2000)]
+    anywhere = FD.read_song_feed(spark, workdir, any_depth=True).collect()
+    assert sorted(r.track_id for r in anywhere) == ["TRX", "TRY"]
+    inferred = FD.read_song_feed(spark, workdir, schema=None)
+    assert sorted(inferred.columns) == ["song_id", "title", "track_id", "year"]
     with pytest.raises(AnalysisException):
         FD.read_song_feed(spark, os.path.join(workdir, "missing")).collect()
 
@@ -126,3 +130,15 @@ def test_whole_table_and_partition_replacement(spark, workdir):
     assert sorted(r.start_time for r in read_table(spark, workdir, "time").collect()) == ["a", "c", "z"]
     write_table(spark.createDataFrame(one, schema), workdir, "time")
     assert [r.start_time for r in read_table(spark, workdir, "time").collect()] == ["z"]
+
+
+def test_log_file_reader_reads_both_layouts(spark, workdir):
+    nested = os.path.join(workdir, "log_data", "2018", "11")
+    os.makedirs(nested)
+    # Made-up events, with one truncated line.
+    with open(os.path.join(nested, "2018-11-01-events.json"), "w") as fh:
+        fh.write('{"ts": 1, "page": "NextSong"}\n{"ts": 2, "pa')
+    with open(os.path.join(workdir, "log_data", "2018-11-02-events.json"), "w") as fh:
+        fh.write('{"ts": 3, "page": "Home"}\n')
+    assert sorted(r.ts for r in FD.read_log_feed(spark, workdir).collect() if r.ts) == [1, 3]
+    assert FD.read_log_feed(spark, workdir, mode="DROPMALFORMED").count() == 2
