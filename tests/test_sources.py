@@ -76,6 +76,7 @@ def _zip(members: dict) -> bytes:
 
 
 def test_zip_members_lines_and_unreadable_archives(spark):
+    # Made-up archive members; the second archive is the first cut in half.
     good = _zip({
         "song_data/A/B/C/TR1.json": '{"a": 1}\n\n{"a": 2}\r\n',
         "log_data/2018-11-01-events-00.json": '{"ts": 1}',
