@@ -10,18 +10,26 @@ from songlake.functions import columns as C
 from songlake.operators.dimensions import plays
 
 
-def approx_distinct_listeners(log: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimate of distinct known listeners per played title."""
+def approx_distinct_listeners(log: DataFrame, lg_k: int = 12) -> DataFrame:
+    """Estimated distinct known listeners per played title, from an HLL sketch per title.
+
+    The sketch keeps exact hash coupons while a title has few listeners, so
+    small counts are not distorted by register collisions, and switches to
+    ``2**lg_k`` registers (relative error about 1.6% at 12) as it grows;
+    sketches merge map-side, so a hot title never gathers its rows.
+    """
     p = plays(log).where(F.col("song").isNotNull()).select("song", C.user_id("userId").alias("user_id"))
-    return p.groupBy("song").agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("listeners"))
+    est = p.groupBy("song").agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("n"))
+    return est.select("song", F.col("n").cast("double").alias("listeners"))
 
 
-def approx_daily_active_users(log: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct known users per UTC date."""
+def approx_daily_active_users(log: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct known users per UTC date, from an HLL sketch per day (error about 0.8%)."""
     rows = log.select(C.utc_date("ts").alias("date"), C.user_id("userId").alias("user_id")).where(
         F.col("user_id").isNotNull()
     )
-    return rows.groupBy("date").agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("active_users"))
+    est = rows.groupBy("date").agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("n"))
+    return est.select("date", F.col("n").cast("double").alias("active_users"))
 
 
 def approx_session_length_quantiles(
