@@ -258,3 +258,13 @@ def artist_reach(log: DataFrame, song_records: DataFrame) -> DataFrame:
         F.countDistinct("user_id").alias("listeners"),
         F.countDistinct("song_id").alias("songs"),
     )
+
+
+def artist_weekly_plays(log: DataFrame, song_records: DataFrame) -> DataFrame:
+    """Plays and distinct listeners per catalogue artist and UTC week (starting Monday), strict matching."""
+    from songlake.operators.dimensions import strict_matches
+
+    d = C.utc_date(F.col("sec") * 1000)
+    week_start = F.date_sub(d, F.pmod(F.dayofweek(d) + 5, F.lit(7)).cast("int"))
+    m = strict_matches(log, song_records).select("artist_id", week_start.alias("week_start"), "user_id")
+    return listener_totals(m, ["artist_id", "week_start"])

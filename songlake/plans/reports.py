@@ -246,3 +246,8 @@ def churn_prediction(spark: SparkSession, root: str) -> DataFrame:
     from songlake.operators import learning as ML
 
     return ML.churn_scores(_log(spark, root))
+
+
+def artist_weekly_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly plays and listeners per catalogue artist, attributing plays by strict match."""
+    return R.artist_weekly_plays(_log(spark, root), _songs(spark, root))

@@ -15,18 +15,19 @@ def _root(sf="sf0.01"):
     return str(data_dir() / sf)
 
 
-def test_distinct_estimates_within_bounds(spark):
-    log = spark.read.parquet(f"{_root()}/log_events.parquet").withColumn("user_id", C.user_id("userId"))
+@pytest.mark.parametrize("sf", ["sf0.01", "sf0.1"])
+def test_distinct_estimates_within_bounds(spark, sf):
+    log = spark.read.parquet(f"{_root(sf)}/log_events.parquet").withColumn("user_id", C.user_id("userId"))
     exact = dict(
         log.where(C.is_play("page") & F.col("song").isNotNull()).groupBy("song").agg(F.countDistinct("user_id")).collect()
     )
-    est = dict(reports.approx_distinct_listeners(spark, _root()).collect())
+    est = dict(reports.approx_distinct_listeners(spark, _root(sf)).collect())
     assert set(est) == set(exact)
     assert all(abs(est[s] - exact[s]) <= 0.10 * exact[s] for s in exact)
     daily = dict(
         log.where(F.col("user_id").isNotNull()).groupBy(C.utc_date("ts")).agg(F.countDistinct("user_id")).collect()
     )
-    dest = dict(reports.approx_daily_active_users(spark, _root()).collect())
+    dest = dict(reports.approx_daily_active_users(spark, _root(sf)).collect())
     assert set(dest) == set(daily)
     assert all(abs(dest[d] - daily[d]) <= 0.05 * daily[d] for d in daily)
 
@@ -42,12 +43,13 @@ def test_session_length_quantiles_rank_condition(spark):
         assert ranks and any(abs(r - q * n) <= 0.01 * n + 1 for r in ranks), (q, v)
 
 
-def test_heavy_songs_bounds(spark):
-    log = spark.read.parquet(f"{_root()}/log_events.parquet")
+@pytest.mark.parametrize("sf", ["sf0.01", "sf0.1"])
+def test_heavy_songs_bounds(spark, sf):
+    log = spark.read.parquet(f"{_root(sf)}/log_events.parquet")
     p = log.where(C.is_play("page") & F.col("song").isNotNull())
     n = p.count()
     exact = dict(p.groupBy("song").count().collect())
-    got = dict(reports.approx_heavy_songs(spark, _root()).collect())
+    got = dict(reports.approx_heavy_songs(spark, _root(sf)).collect())
     assert {s for s, c in exact.items() if c >= 0.01 * n} <= set(got)
     assert all(exact[s] >= 0.005 * n for s in got)
     assert all(abs(got[s] - exact[s]) <= 0.005 * n for s in got)
