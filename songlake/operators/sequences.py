@@ -34,17 +34,24 @@ def preceding_max(
     ts: str = "ts",
     bucket_ms: int = HOUR_MS,
     inclusive: bool = False,
+    null_keys: bool = False,
+    keep_bucket: bool = False,
 ) -> DataFrame:
     """Adds ``out``: the max of ``value`` over the earlier rows of the same ``keys``.
 
     Rows are ordered by ``order``, whose first column must be ``ts``; with
     ``inclusive`` the row itself and every row tied with it in ``order`` count
-    too, so tied rows always get the same result. NULL values are ignored and
-    NULL keys form their own group. The scan runs as a window per (keys, time
-    bucket) plus a prefix max over per-bucket maxima, joined back on (keys,
-    bucket), so no single task has to hold all rows of one key.
+    too, so tied rows always get the same result. NULL values are ignored.
+    With ``null_keys`` NULL keys form their own group (a null-safe join);
+    otherwise keys must not be NULL.
+
+    The scan runs as a window per (keys, time bucket) plus a prefix max over
+    per-bucket maxima, joined back on (keys, bucket), so no single task has to
+    hold all rows of one key. ``keep_bucket`` keeps the bucket column so that
+    a following scan over the same keys reuses it and its partitioning.
     """
-    d = df.withColumn("_bucket", C.floor_div(ts, bucket_ms)).withColumn("_v", value)
+    d = df if "_bucket" in df.columns else df.withColumn("_bucket", C.floor_div(ts, bucket_ms))
+    d = d.withColumn("_v", value)
     w_in = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     if inclusive:
         w_in = w_in.rangeBetween(Window.unboundedPreceding, Window.currentRow)
@@ -58,10 +65,17 @@ def preceding_max(
         .withColumn("_before", F.max("_bmax").over(w_b))
         .drop("_bmax")
     )
-    s = summary.alias("_s")
-    joined = inside.alias("_r").join(s, _on([*keys, "_bucket"], inside.alias("_r"), s), "inner")
-    cols = [F.col(f"_r.{c}") for c in inside.columns if c not in ("_bucket", "_v", "_in")]
-    return joined.select(*cols, F.greatest(F.col("_r._in"), F.col("_s._before")).alias(out))
+    if null_keys:
+        s = summary.alias("_s")
+        r = inside.alias("_r")
+        joined = r.join(s, _on([*keys, "_bucket"], r, s), "inner")
+        cols = [F.col(f"_r.{c}") for c in inside.columns if c not in ("_v", "_in")]
+        result = joined.select(*cols, F.greatest(F.col("_r._in"), F.col("_s._before")).alias(out))
+    else:
+        result = inside.join(summary, [*keys, "_bucket"], "inner").withColumn(
+            out, F.greatest(F.col("_in"), F.col("_before"))
+        ).drop("_v", "_in", "_before")
+    return result if keep_bucket else result.drop("_bucket")
 
 
 def _known_users(log: DataFrame) -> DataFrame:
@@ -71,7 +85,7 @@ def _known_users(log: DataFrame) -> DataFrame:
 def inactivity_sessions(log: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Sessions of each user's events split at gaps longer than ``gap_ms``."""
     rows = _known_users(log).select("user_id", "ts", "page")
-    rows = preceding_max(rows, ["user_id"], ["ts"], F.col("ts"), "prev_ts")
+    rows = preceding_max(rows, ["user_id"], ["ts"], F.col("ts"), "prev_ts", keep_bucket=True)
     new = F.col("prev_ts").isNull() | ((F.col("ts") - F.col("prev_ts")) > gap_ms)
     rows = rows.withColumn("start_mark", F.when(new, F.col("ts")))
     rows = preceding_max(rows, ["user_id"], ["ts"], F.col("start_mark"), "session_start", inclusive=True)
@@ -92,7 +106,7 @@ def user_level_history(log: DataFrame) -> DataFrame:
     """Periods of constant subscription level per user, with their validity interval."""
     rows = _known_users(log).select("user_id", "ts", "level").withColumn("rank", level_rank())
     order = ["ts", "rank", "level"]
-    rows = preceding_max(rows, ["user_id"], order, F.struct("ts", "rank", "level"), "prev")
+    rows = preceding_max(rows, ["user_id"], order, F.struct("ts", "rank", "level"), "prev", keep_bucket=True)
     new = F.col("prev").isNull() | ~F.col("prev.level").eqNullSafe(F.col("level"))
     rows = rows.withColumn("mark", F.when(new, F.struct("ts", "rank")))
     rows = preceding_max(rows, ["user_id"], order, F.col("mark"), "period", inclusive=True)
@@ -136,7 +150,9 @@ def song_feedback(log: DataFrame) -> DataFrame:
     """Thumbs up and down per song, credited to the last play before the rating in its session."""
     rows = _session_plays(log).select("user_id", "sessionId", "ts", "itemInSession", "page", "song")
     playing = F.when(C.is_play("page") & F.col("song").isNotNull(), F.struct("ts", "itemInSession", "song"))
-    rated = preceding_max(rows, ["user_id", "sessionId"], ["ts", "itemInSession"], playing, "last_play")
+    rated = preceding_max(
+        rows, ["user_id", "sessionId"], ["ts", "itemInSession"], playing, "last_play", null_keys=True
+    )
     ratings = (
         rated.where(F.col("page").isin(*RATING_PAGES) & F.col("last_play").isNotNull())
         .groupBy(F.col("last_play.song").alias("song"))

@@ -16,8 +16,10 @@ def test_preceding_max_matches_brute_force(spark):
             t += rnd.choice([0, 1, 50, 4_000_000, 90_000_000])
             rows.append((key, t, rnd.randint(0, 9), rnd.choice([None, rnd.randint(0, 100)])))
     df = spark.createDataFrame(rows, "k string, ts bigint, o int, v int")
-    got = S.preceding_max(df, ["k"], ["ts", "o", "v"], F.col("v"), "m").collect()
-    inc = S.preceding_max(df, ["k"], ["ts", "o", "v"], F.col("v"), "m", inclusive=True).collect()
+    got = S.preceding_max(df, ["k"], ["ts", "o", "v"], F.col("v"), "m", null_keys=True).collect()
+    inc = S.preceding_max(df, ["k"], ["ts", "o", "v"], F.col("v"), "m", inclusive=True, null_keys=True).collect()
+    plain = S.preceding_max(df.where("k is not null"), ["k"], ["ts", "o", "v"], F.col("v"), "m").collect()
+    assert sorted(map(tuple, plain), key=repr) == sorted((tuple(r) for r in got if r.k is not None), key=repr)
 
     def brute(inclusive):
         out = {}
