@@ -268,3 +268,34 @@ def artist_weekly_plays(log: DataFrame, song_records: DataFrame) -> DataFrame:
     week_start = F.date_sub(d, F.pmod(F.dayofweek(d) + 5, F.lit(7)).cast("int"))
     m = strict_matches(log, song_records).select("artist_id", week_start.alias("week_start"), "user_id")
     return listener_totals(m, ["artist_id", "week_start"])
+
+
+def session_funnel_by_platform(log: DataFrame) -> DataFrame:
+    """Per client platform: known-user app sessions and the share reaching a play, a rating and an upgrade page.
+
+    A session's platform is that of its first row (ties to the smallest);
+    sessions are aggregated first, so a long session is combined map-side.
+    """
+    rows = _with_user(log).where(F.col("user_id").isNotNull())
+    per_session = rows.groupBy("user_id", "sessionId").agg(
+        F.min(F.struct("ts", C.platform("userAgent").alias("p"))).alias("first"),
+        F.max(C.is_play("page").cast("int")).alias("played"),
+        F.max(F.col("page").isin("Thumbs Up", "Thumbs Down").cast("int")).alias("rated"),
+        F.max((F.col("page") == "Upgrade").cast("int")).alias("upgrade"),
+    )
+    out = per_session.groupBy(F.col("first.p").alias("platform")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("played").cast("long").alias("played_sessions"),
+        F.sum("rated").cast("long").alias("rated_sessions"),
+        F.sum("upgrade").cast("long").alias("upgrade_sessions"),
+    )
+    return out.select(
+        "platform",
+        "sessions",
+        "played_sessions",
+        "rated_sessions",
+        "upgrade_sessions",
+        (F.col("played_sessions") / F.col("sessions")).alias("played_share"),
+        (F.col("rated_sessions") / F.col("sessions")).alias("rated_share"),
+        (F.col("upgrade_sessions") / F.col("sessions")).alias("upgrade_share"),
+    )

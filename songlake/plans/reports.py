@@ -251,3 +251,8 @@ def churn_prediction(spark: SparkSession, root: str) -> DataFrame:
 def artist_weekly_plays(spark: SparkSession, root: str) -> DataFrame:
     """Weekly plays and listeners per catalogue artist, attributing plays by strict match."""
     return R.artist_weekly_plays(_log(spark, root), _songs(spark, root))
+
+
+def session_funnel_by_platform(spark: SparkSession, root: str) -> DataFrame:
+    """Share of known-user app sessions reaching a play, a rating and an upgrade page, per platform."""
+    return R.session_funnel_by_platform(_log(spark, root))
