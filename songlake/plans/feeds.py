@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from songlake.functions import columns as C
-from songlake.schemas import LOG_EVENT, SONG_FILE_FIELDS, SONG_RECORD
+from songlake.schemas import LOG_EVENT, SONG_FILE_FIELDS
 from songlake.sources import archives as A
 from songlake.sources import feeds as FD
-from songlake.sources.lake import load_input, read_table, scratch_root, table_path, write_table
+from songlake.sources.lake import load_input, scratch_root, table_path, write_table
 
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
@@ -140,4 +140,3 @@ def log_events_from_raw(spark: SparkSession, root: str) -> DataFrame:
     return FD.scan_log_lines(_raw(spark, root)).drop("path", "line_no", FD.CORRUPT)
 
 
-__all__ = ["read_table", "SONG_RECORD"]

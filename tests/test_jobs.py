@@ -2,7 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
 
 from songlake.operators import dimensions as D
 from songlake.plans import jobs
