@@ -118,3 +118,43 @@ def test_churn_model_separates_later_cancellations(spark, sf):
     assert labelled.where("churn_probability < 0 or churn_probability > 1").count() == 0
     auc = BinaryClassificationEvaluator(rawPredictionCol="churn_probability", labelCol="label").evaluate(labelled)
     assert auc >= 0.65
+
+
+def test_recommendations_hit_later_plays_more_than_chance(spark):
+    from songlake.operators.dimensions import build_songs
+    from songlake.operators.learning import play_counts, recommend_songs
+
+    root = _root("sf0.1")
+    log = spark.read.parquet(f"{root}/log_events.parquet")
+    songs = build_songs(spark.read.parquet(f"{root}/song_records.parquet"))
+    cutoff = 1547337600000  # 2019-01-13 00:00 UTC
+    before, after = log.where(F.col("ts") < cutoff), log.where(F.col("ts") >= cutoff)
+    recs = recommend_songs(before, songs)
+    heard = play_counts(before, songs).select("user_id", "song_id")
+    later = play_counts(after, songs).select("user_id", "song_id").join(heard, ["user_id", "song_id"], "left_anti")
+    users = recs.select("user_id").distinct().join(later.select("user_id").distinct(), "user_id")
+    hits = recs.join(later, ["user_id", "song_id"]).select("user_id").distinct().count()
+    hit_rate = hits / users.count()
+    catalogue = play_counts(log, songs).select("song_id").distinct().count()
+    per_user = later.join(users, "user_id").groupBy("user_id").count()
+    heard_n = heard.groupBy("user_id").agg(F.count(F.lit(1)).alias("h"))
+    chance = per_user.join(heard_n, "user_id").select(
+        F.avg(F.least(F.lit(1.0), F.lit(10.0) * F.col("count") / (F.lit(catalogue) - F.col("h"))))
+    ).first()[0]
+    assert hit_rate > 2 * chance, (hit_rate, chance)
+
+
+def test_listener_clusters_are_separated(spark):
+    from pyspark.ml.evaluation import ClusteringEvaluator
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+
+    from songlake.operators.learning import FEATURE_COLUMNS, user_features
+
+    root = _root("sf0.1")
+    log = spark.read.parquet(f"{root}/log_events.parquet")
+    clusters = reports.listener_clusters(spark, root).select("user_id", "cluster")
+    feats = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="raw").transform(user_features(log))
+    scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(feats).transform(feats)
+    scored = scaled.join(clusters, "user_id")
+    silhouette = ClusteringEvaluator(featuresCol="features", predictionCol="cluster").evaluate(scored)
+    assert silhouette > 0.1, silhouette
