@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from songlake.functions import columns as C
 
 HOUR_MS = 3_600_000
+# Target rows per (key, bucket) window; keys busier than this per hour get narrower buckets.
+ROWS_PER_BUCKET = 1_000_000
 SESSION_GAP_MS = 1_800_000
 RATING_PAGES = ("Thumbs Up", "Thumbs Down")
 
@@ -25,6 +27,34 @@ def _on(keys: list[str], left: DataFrame, right: DataFrame) -> Column:
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
+def with_buckets(
+    df: DataFrame, keys: list[str], ts: str = "ts", bucket_ms: int = HOUR_MS, rows_per_bucket: int = ROWS_PER_BUCKET
+) -> DataFrame:
+    """Adds ``_bucket``: a time bucket of ``ts`` whose width adapts to each key's rate.
+
+    Buckets are ``bucket_ms`` wide, except for keys whose average rows per
+    bucket exceed ``rows_per_bucket``: those get proportionally narrower ones
+    (down to 1 ms), so a key holding a large share of all rows is still cut
+    into windows of bounded size. Per-key counts are combined map-side and
+    only the busy keys are joined back. Buckets grow with ``ts`` within a key.
+    """
+    stats = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(ts).alias("_lo"), F.max(ts).alias("_hi")
+    )
+    spans = F.greatest((F.col("_hi") - F.col("_lo")) / F.lit(bucket_ms), F.lit(1.0))
+    per_bucket = F.col("_n") / spans
+    busy = stats.where(per_bucket > rows_per_bucket).select(
+        *keys, F.greatest(F.lit(1), F.floor(F.lit(bucket_ms * rows_per_bucket) / per_bucket)).cast("long").alias("_w")
+    )
+    width = F.coalesce(F.col("_w"), F.lit(bucket_ms))
+    t = F.col(ts)
+    return (
+        df.join(busy, keys, "left")
+        .withColumn("_bucket", ((t - F.pmod(t, width)) / width).cast("long"))
+        .drop("_w")
+    )
+
+
 def preceding_max(
     df: DataFrame,
     keys: list[str],
@@ -36,6 +66,7 @@ def preceding_max(
     inclusive: bool = False,
     null_keys: bool = False,
     keep_bucket: bool = False,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Adds ``out``: the max of ``value`` over the earlier rows of the same ``keys``.
 
@@ -47,10 +78,11 @@ def preceding_max(
 
     The scan runs as a window per (keys, time bucket) plus a prefix max over
     per-bucket maxima, joined back on (keys, bucket), so no single task has to
-    hold all rows of one key. ``keep_bucket`` keeps the bucket column so that
-    a following scan over the same keys reuses it and its partitioning.
+    hold all rows of one key; bucket widths adapt to busy keys
+    (``with_buckets``). ``keep_bucket`` keeps the bucket column so that a
+    following scan over the same keys reuses it and its partitioning.
     """
-    d = df if "_bucket" in df.columns else df.withColumn("_bucket", C.floor_div(ts, bucket_ms))
+    d = df if "_bucket" in df.columns else with_buckets(df, keys, ts, bucket_ms, rows_per_bucket)
     d = d.withColumn("_v", value)
     w_in = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     if inclusive:

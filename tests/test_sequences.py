@@ -19,6 +19,12 @@ def test_preceding_max_matches_brute_force(spark):
     got = S.preceding_max(df, ["k"], ["ts", "o", "v"], F.col("v"), "m", null_keys=True).collect()
     inc = S.preceding_max(df, ["k"], ["ts", "o", "v"], F.col("v"), "m", inclusive=True, null_keys=True).collect()
     plain = S.preceding_max(df.where("k is not null"), ["k"], ["ts", "o", "v"], F.col("v"), "m").collect()
+    fine = S.preceding_max(df, ["k"], ["ts", "o", "v"], F.col("v"), "m", null_keys=True, rows_per_bucket=2).collect()
+    assert sorted(map(tuple, fine), key=repr) == sorted(map(tuple, got), key=repr)
+    fine_inc = S.preceding_max(
+        df, ["k"], ["ts", "o", "v"], F.col("v"), "m", inclusive=True, null_keys=True, rows_per_bucket=2
+    ).collect()
+    assert sorted(map(tuple, fine_inc), key=repr) == sorted(map(tuple, inc), key=repr)
     assert sorted(map(tuple, plain), key=repr) == sorted((tuple(r) for r in got if r.k is not None), key=repr)
 
     def brute(inclusive):
@@ -57,3 +63,11 @@ def test_sessions_split_only_on_long_gaps(spark):
     got = sorted(tuple(r) for r in S.inactivity_sessions(log).collect())
     assert got == [(7, 0, 125 * m, 6, 3), (7, 160 * m, 160 * m, 2, 1)]
     assert h == 60 * m
+
+
+def test_busy_keys_get_narrow_buckets(spark):
+    rows = [("hot", i * 1000) for i in range(3600)] + [("cold", i * 600_000) for i in range(6)]
+    df = spark.createDataFrame(rows, "k string, ts bigint")
+    b = S.with_buckets(df, ["k"], rows_per_bucket=100)
+    sizes = {r.k: r.n for r in b.groupBy("k", "_bucket").count().groupBy("k").agg(F.max("count").alias("n")).collect()}
+    assert sizes["hot"] <= 101 and sizes["cold"] == 6
