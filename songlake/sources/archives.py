@@ -6,7 +6,7 @@ is opened on an executor by a ``mapInArrow`` function; an archive that fails
 its integrity check as a whole yields no lines, only a report row. Lines are
 emitted in bounded Arrow batches, so memory per task is one archive plus one
 batch. Zip files cannot be split, so parallelism comes from the number of
-archives; the scan repartitions them by path first.
+archives; the scan spreads them over about one partition each.
 """
 
 from __future__ import annotations
@@ -97,9 +97,16 @@ def _unzip_lines(batch_rows: int = 8192):
     return unzip
 
 
-def scan_archives(archives: DataFrame) -> DataFrame:
-    """Lines of every readable archive plus one row per unreadable archive (``error`` set)."""
-    spread = archives.select("path", "content").repartition(F.col("path"))
+def scan_archives(archives: DataFrame, archives_per_task: int = 1) -> DataFrame:
+    """Lines of every readable archive plus one row per unreadable archive (``error`` set).
+
+    Archives are hash partitioned by path into about one partition per
+    ``archives_per_task`` archives (the count is read from metadata), so a
+    task's input batch holds few archives and memory stays near one archive.
+    """
+    n = archives.select("path").count()
+    parts = max(1, -(-n // archives_per_task))
+    spread = archives.select("path", "content").repartition(parts, F.col("path"))
     return spread.mapInArrow(_unzip_lines(), SCAN_SCHEMA)
 
 
