@@ -36,7 +36,10 @@ def with_buckets(
     bucket exceed ``rows_per_bucket``: those get proportionally narrower ones
     (down to 1 ms), so a key holding a large share of all rows is still cut
     into windows of bounded size. Per-key counts are combined map-side and
-    only the busy keys are joined back. Buckets grow with ``ts`` within a key.
+    only the busy keys are joined back, by broadcast: a busy key has more than
+    ``rows_per_bucket`` rows, so there are at most N / ``rows_per_bucket`` of
+    them for N input rows (a million keys at 10**12 rows). Buckets grow with
+    ``ts`` within a key.
     """
     stats = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"), F.min(ts).alias("_lo"), F.max(ts).alias("_hi")
@@ -49,7 +52,7 @@ def with_buckets(
     width = F.coalesce(F.col("_w"), F.lit(bucket_ms))
     t = F.col(ts)
     return (
-        df.join(busy, keys, "left")
+        df.join(F.broadcast(busy), keys, "left")
         .withColumn("_bucket", ((t - F.pmod(t, width)) / width).cast("long"))
         .drop("_w")
     )
@@ -155,16 +158,23 @@ def user_level_history(log: DataFrame) -> DataFrame:
     )
 
 
-def _session_plays(log: DataFrame) -> DataFrame:
-    return log.dropDuplicates().withColumn("user_id", C.user_id("userId"))
+def _session_rows(log: DataFrame) -> DataFrame:
+    """Distinct log rows with ``user_id`` and a time bucket per (user, app session).
+
+    Buckets are assigned before the dedupe: identical rows get identical
+    buckets, and the bucket statistics read the log once instead of
+    repeating the whole-log dedupe.
+    """
+    rows = log.withColumn("user_id", C.user_id("userId"))
+    return with_buckets(rows, ["user_id", "sessionId"]).dropDuplicates()
 
 
 def next_song_transitions(log: DataFrame) -> DataFrame:
     """Counts and shares of consecutive play pairs within (user, app session)."""
     p = (
-        _session_plays(log)
+        _session_rows(log)
         .where(C.is_play("page") & F.col("song").isNotNull() & F.col("user_id").isNotNull())
-        .select("user_id", "sessionId", "ts", "itemInSession", "song")
+        .select("user_id", "sessionId", "ts", "itemInSession", "song", "_bucket")
     )
     p = preceding_max(
         p, ["user_id", "sessionId"], ["ts", "itemInSession", "song"], F.struct("ts", "itemInSession", "song"), "prev"
@@ -180,7 +190,7 @@ def next_song_transitions(log: DataFrame) -> DataFrame:
 
 def song_feedback(log: DataFrame) -> DataFrame:
     """Thumbs up and down per song, credited to the last play before the rating in its session."""
-    rows = _session_plays(log).select("user_id", "sessionId", "ts", "itemInSession", "page", "song")
+    rows = _session_rows(log).select("user_id", "sessionId", "ts", "itemInSession", "page", "song", "_bucket")
     playing = F.when(C.is_play("page") & F.col("song").isNotNull(), F.struct("ts", "itemInSession", "song"))
     rated = preceding_max(
         rows, ["user_id", "sessionId"], ["ts", "itemInSession"], playing, "last_play", null_keys=True
