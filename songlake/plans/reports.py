@@ -218,9 +218,6 @@ def approx_heavy_songs(spark: SparkSession, root: str) -> DataFrame:
 
 def song_rank_by_transitions(spark: SparkSession, root: str) -> DataFrame:
     """Stationary random-walk rank of songs over consecutive-play transitions."""
-    from songlake.sources.lake import checkpoint_dir
-
-    checkpoint_dir(spark)
     t = S.next_song_transitions(_log(spark, root))
     edges = t.select(F.col("from_song").alias("src"), F.col("to_song").alias("dst"), F.col("transitions").cast("double").alias("weight"))
     return G.stationary_rank(edges).select(F.col("node").alias("song"), "rank")
@@ -229,9 +226,7 @@ def song_rank_by_transitions(spark: SparkSession, root: str) -> DataFrame:
 # Models.
 def song_recommendations(spark: SparkSession, root: str) -> DataFrame:
     from songlake.operators import learning as ML
-    from songlake.sources.lake import checkpoint_dir
 
-    checkpoint_dir(spark)
     return ML.recommend_songs(_log(spark, root), D.build_songs(_songs(spark, root)))
 
 
