@@ -70,6 +70,32 @@ def write_table(
     return path
 
 
+def clear_partition(spark: SparkSession, root: str, name: str, values: dict) -> None:
+    """Empties one partition of a stored table, leaving every other partition as it is.
+
+    Dynamic overwrite cannot empty a partition (no rows, nothing written), so
+    this uses a static-partition ``INSERT OVERWRITE`` through a temporary
+    external table over the same location; dropping it keeps the data.
+    """
+    schema, partition_by = TABLES[name]
+    table = f"songlake_{name}_{uuid.uuid4().hex}"
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(
+        f"CREATE TABLE {table} ({cols}) USING parquet PARTITIONED BY ({', '.join(partition_by)}) "
+        f"LOCATION '{table_path(root, name)}'"
+    )
+    try:
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        data = [f for f in schema.fields if f.name not in partition_by]
+        view = f"{table}_rows"
+        spark.createDataFrame([], T.StructType(data)).createOrReplaceTempView(view)
+        spec = ", ".join(f"{k}={int(v)}" for k, v in values.items())
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT {', '.join(f.name for f in data)} FROM {view}")
+        spark.catalog.dropTempView(view)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
 def read_table(
     spark: SparkSession, root: str, name: str, schema: T.StructType | None = None
 ) -> DataFrame:

@@ -74,3 +74,20 @@ def test_users_upsert_prefers_later_plays(spark, workdir):
         assert rows[uid].last_ts >= r.last_ts
         if rows[uid].source == "existing":
             assert rows[uid].last_ts == r.last_ts and rows[uid].level == r.level
+
+
+def test_month_reload_empties_a_month_without_plays(spark, workdir):
+    log = spark.read.parquet(f"{_root()}/log_events.parquet")
+    songs = D.build_songs(spark.read.parquet(f"{_root()}/song_records.parquet"))
+    from songlake.sources.lake import write_table
+
+    write_table(D.build_songplays(log, songs), workdir, "songplays")
+    before = _files(table_path(workdir, "songplays"))
+    lo, hi = jobs.month_range_ms(2018, 12)
+    without_december = log.where((log.ts < lo) | (log.ts >= hi))
+    jobs.reload_songplays_month(spark, without_december, songs, workdir, 2018, 12)
+    after = _files(table_path(workdir, "songplays"))
+    assert not any("month=12" in k for k in after)
+    assert all(after[k] == before[k] for k in before if "month=12" not in k)
+    months = {(r.year, r.month) for r in read_table(spark, workdir, "songplays").select("year", "month").distinct().collect()}
+    assert (2018, 12) not in months and months
