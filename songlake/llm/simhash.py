@@ -123,7 +123,8 @@ def close_pairs(prints: DataFrame, max_distance: int) -> DataFrame:
     homes = at.select(F.col("fp").alias("a"), F.col("anchors")[0].alias("anchor"))
     copies = at.select(F.col("fp").alias("b"), F.explode("anchors").alias("anchor"))
     close = F.expr(f"a < b AND bit_count(a ^ b) <= {int(max_distance)}")
-    return homes.join(copies, "anchor").where(close).select("a", "b")
+    # The planner takes an exploded table for as small as its source, so a broadcast is ruled out.
+    return homes.join(copies.hint("merge"), "anchor").where(close).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -> DataFrame:
