@@ -25,7 +25,7 @@ from array import array
 from collections import deque
 from collections.abc import Callable, Iterator
 from functools import cache
-from itertools import chain, takewhile
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -40,51 +40,52 @@ RUN_TOKENS = 1 << 19
 WORDS_KEPT = 1_000_000
 # A stem and the marks around it that the tokenizer always splits from it.
 SIMPLE = re.compile(r"([.,;:#*$%&|!?]*)([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:#*$%&|!?]*)")
+SIMPLE_CHARACTER = re.compile(r"[.,;:#*$%&|!?A-Za-zÀ-ÖØ-öø-ÿ]")
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
-class WordTokenizer:
-    """Token ids of whole texts, remembering the ids of words.
+class WordTokenizer(dict):
+    """Token ids of whole texts, remembering each word's ids as bytes.
 
     It is for tokenizers that drop white space and never join what it
-    separates: the ids of a text are then those of its words in turn.
+    separates: the ids of a text are then those of its words in turn. Letters
+    and marks are split as the tokenizer splits them, so that a stem's ids are
+    found once and not again with every mark that can follow it.
     """
 
     def __init__(self, path: str):
+        super().__init__({"": b""})
         self.tokenizer = Tokenizer.from_file(path)
-        self.words: dict[str, array] = {"": array("I")}
-        self.parts: dict[str, array] = {"": array("I")}
-        marks = {w: i for w, i in self.tokenizer.get_vocab().items() if w.endswith("</w>")}
+        self.parts: dict[str, bytes] = {}
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.spelling = {c: split(chr(c))[0][0] for c in range(33, 256) if SIMPLE_CHARACTER.fullmatch(chr(c))}
+        words = {w: i for w, i in self.tokenizer.get_vocab().items() if w.endswith("</w>")}
         self.sentence_ends = np.array(
-            sorted(i for w, i in marks.items() if w[:-4] and not w[:-4].strip(SENTENCE_MARKS)), np.uint32
+            sorted(i for w, i in words.items() if w[:-4] and not w[:-4].strip(SENTENCE_MARKS)), np.uint32
         )
 
-    def _encode(self, text: str) -> array:
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids)
-
-    def _part(self, text: str) -> array:
+    def _part(self, text: str) -> bytes:
         ids = self.parts.get(text)
         if ids is None:
-            ids = self.parts[text] = self._encode(text)
+            found = self.tokenizer.model.tokenize(text.translate(self.spelling)) if text else []
+            ids = self.parts[text] = array("I", [t.id for t in found]).tobytes()
         return ids
 
-    def _word(self, word: str) -> array:
+    def __missing__(self, word: str) -> bytes:
         if simple := SIMPLE.fullmatch(word):
             before, stem, after = simple.groups()
-            return self._part(before) + self._part(stem.lower()) + self._part(after)
-        return self._encode(word)
+            ids = self._part(before) + self._part(stem.lower()) + self._part(after)
+        else:
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        self[word] = ids
+        return ids
 
     def ids(self, text: str) -> np.ndarray:
-        words = text.replace("\n", " ").split(" ")
-        known = self.words
-        if len(known) + len(self.parts) > WORDS_KEPT:
-            known.clear()
+        if len(self) + len(self.parts) > WORDS_KEPT:
+            self.clear()
             self.parts.clear()
-            self.parts[""] = array("I")
-        for word in set(words).difference(known):
-            known[word] = self._word(word)
-        return np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.uint32)
+        return np.frombuffer(b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))), np.uint32)
 
 
 @cache
