@@ -54,22 +54,30 @@ class LanguageModel:
 
     def outputs(self, present: np.ndarray) -> np.ndarray:
         """Regression output per text and language: near 1 for the text's own, near -1 for others."""
-        unit = present / np.sqrt(np.maximum(present.sum(axis=1, keepdims=True), 1)).astype(np.float32)
-        return unit.astype(np.float32) @ self.weights
+        return (present @ self.weights) / np.sqrt(np.maximum(present.sum(axis=1, keepdims=True), 1))
 
 
-def fit(present: np.ndarray, languages: np.ndarray, landmarks: int, ridge: float) -> LanguageModel:
-    names = sorted(set(languages.tolist()))
-    unit = (present / np.sqrt(np.maximum(present.sum(axis=1, keepdims=True), 1))).astype(np.float32)
-    order = np.argsort([np.sum(languages[:i] == v) for i, v in enumerate(languages)], kind="stable")
-    marks = unit[order[:landmarks]]  # as many of each language
+def unit_vectors(packed: list[bytes]) -> np.ndarray:
+    """N-gram vectors of length 1, from the bits of ``gram_presence``."""
+    present = np.unpackbits(np.frombuffer(b"".join(packed), np.uint8).reshape(len(packed), -1), axis=1)
+    return present / np.sqrt(np.maximum(present.sum(axis=1, keepdims=True), 1)).astype(np.float32)
+
+
+def fit(packed: list[bytes], languages: list[str], landmarks: int, ridge: float) -> LanguageModel:
+    """Solves the ridge regressions; n-gram vectors are unpacked for a batch of texts at a time."""
+    seen: dict[str, int] = {}
+    turns = [seen.update({v: seen.get(v, 0) + 1}) or seen[v] for v in languages]
+    order = np.argsort(turns, kind="stable")  # so that the landmarks have as many of each language
+    marks = unit_vectors([packed[i] for i in order[:landmarks]])
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     keep = values > 1e-6 * values.max()
     to_features = vectors[:, keep] / np.sqrt(values[keep])
-    features = (unit @ marks.T) @ to_features
-    target = np.where(languages[:, None] == np.array(names)[None, :], 1.0, -1.0)
+    batches = range(0, len(packed), TEXTS_AT_ONCE)
+    features = np.concatenate([unit_vectors(packed[i : i + TEXTS_AT_ONCE]) @ marks.T for i in batches]) @ to_features
+    names = sorted(seen)
+    target = np.where(np.array(languages)[:, None] == np.array(names)[None, :], 1.0, -1.0)
     w = np.linalg.solve(features.T @ features + ridge * np.eye(features.shape[1]), features.T @ target)
-    return LanguageModel(names, (marks.T @ (to_features @ w)).astype(np.float32))
+    return LanguageModel(names, marks.T @ (to_features @ w).astype(np.float32))
 
 
 def train(docs: DataFrame, per_language: int = 400, landmarks: int = 256, ridge: float = 0.1) -> LanguageModel:
@@ -84,8 +92,7 @@ def train(docs: DataFrame, per_language: int = 400, landmarks: int = 256, ridge:
     rows = sample.select("doc_id", "lang", packed("text").alias("grams")).toArrow().to_pandas().sort_values(["doc_id", "grams"])
     if rows.empty:
         return LanguageModel([], np.zeros((GRAM_SLOTS, 0), np.float32))
-    present = np.unpackbits(np.frombuffer(b"".join(rows.grams), np.uint8).reshape(len(rows), -1), axis=1)
-    return fit(present, rows.lang.to_numpy(), landmarks, ridge)
+    return fit(rows.grams.tolist(), rows.lang.tolist(), landmarks, ridge)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -97,7 +104,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         found = [i for i, t in enumerate(texts) if model.languages and t.is_valid and LETTER.search(t.as_py())]
         for start in range(0, len(found), TEXTS_AT_ONCE):
             part = found[start : start + TEXTS_AT_ONCE]
-            outputs = model.outputs(np.stack([gram_presence(texts[i].as_py()) for i in part]))
+            outputs = model.outputs(np.stack([gram_presence(texts[i].as_py()) for i in part]).astype(np.float32))
             best = outputs.argmax(axis=1)
             for i, b, output in zip(part, best, outputs.max(axis=1)):
                 names[i], scores[i] = model.languages[b], min(1.0, max(0.0, (1.0 + float(output)) / 2))
