@@ -17,7 +17,8 @@ is the share of label 1.
 from __future__ import annotations
 
 import zlib
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,18 +28,20 @@ from pyspark.sql import functions as F
 from songlake.llm.labelled import labelled_texts, prior_shift
 
 SLOTS = 1 << 15
-GRAM_SIZES = (2, 3, 4)
+GRAM_SIZES = (3, 4)
 REPEATED = "<again>"
-WORDS_KEPT = 300_000
+WORDS_KEPT = 1_000_000
 LONGEST_WORD = 64
 
 
-def subwords(word: str) -> np.ndarray:
-    """Slots of the word and of the n-grams of its first 64 bytes and last 64 bytes."""
+def subwords(word: str) -> list[int]:
+    """Slots of the word and of its n-grams; of a very long word, those of its first and last bytes."""
     marked = b"<" + word.encode("utf-8", "replace") + b">"
-    parts = [marked] if len(marked) <= 2 * LONGEST_WORD else [marked[:LONGEST_WORD], marked[-LONGEST_WORD:]]
-    grams = [p[i : i + n] for p in parts for n in GRAM_SIZES for i in range(len(p) - n + 1)]
-    return np.array([zlib.crc32(g) & (SLOTS - 1) for g in [b"=" + marked, *grams]], np.int64)
+    slots = [zlib.crc32(marked, 1) % SLOTS]
+    for part in [marked] if len(marked) <= 2 * LONGEST_WORD else [marked[:LONGEST_WORD], marked[-LONGEST_WORD:]]:
+        for n in GRAM_SIZES:
+            slots += [zlib.crc32(part[i : i + n]) % SLOTS for i in range(len(part) - n + 1)]
+    return slots
 
 
 def tokens(text: str) -> list[str]:
@@ -58,25 +61,35 @@ def bag(text: str) -> tuple[np.ndarray, np.ndarray]:
     return slots.astype(np.int32), (counts[slots] / max(1.0, counts.sum())).astype(np.float32)
 
 
+class WordShares(dict):
+    """Each token's sum of log-odds and number of subwords, as real and imaginary part, to add both at once."""
+
+    def __init__(self, log_odds: np.ndarray):
+        super().__init__()
+        self.log_odds = log_odds.tolist()
+
+    def __missing__(self, token: str) -> complex:
+        slots = subwords(token)
+        share = self[token] = complex(sum([self.log_odds[s] for s in slots]), len(slots))
+        return share
+
+
 @dataclass
 class QualityModel:
     log_odds: np.ndarray  # per slot
     bias: float
-    known: dict[str, tuple[float, int]] = field(default_factory=dict, repr=False)
 
-    def _share(self, token: str) -> tuple[float, int]:
-        share = self.known.get(token)
-        if share is None:
-            slots = subwords(token)
-            share = self.known[token] = float(self.log_odds[slots].sum()), len(slots)
-        return share
+    def scorer(self) -> Callable[[str], float]:
+        """Scores texts one after the other, remembering their words."""
+        known = WordShares(self.log_odds)
+
+        def score(text: str) -> float:
+            if len(known) > WORDS_KEPT:
+                known.clear()
+            total = sum(map(known.__getitem__, tokens(text)), 0j)
+            return float(1 / (1 + np.exp(-np.clip(total.real / max(1.0, total.imag) + self.bias, -30, 30))))
 
-    def score(self, text: str) -> float:
-        if len(self.known) > WORDS_KEPT:
-            self.known.clear()
-        shares = np.array([self._share(t) for t in tokens(text)] or [(0.0, 1)])
-        total, size = shares.sum(axis=0)
-        return float(1 / (1 + np.exp(-np.clip(total / size + self.bias, -30, 30))))
+        return score
 
 
 def descend(
@@ -128,7 +141,9 @@ def score(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``docs`` with ``score``, the probability that the whole text is of good quality."""
 
     @F.arrow_udf("double")
-    def scores(texts: pa.Array) -> pa.Array:
-        return pa.array([model.score(t.as_py() or "") for t in texts], pa.float64())
+    def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        one = model.scorer()
+        for texts in batches:
+            yield pa.array([one(t.as_py() or "") for t in texts], pa.float64())
 
     return docs.withColumn("score", scores("text"))
