@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from songlake.functions import columns as C
 from songlake.operators.dimensions import plays
+from songlake.sources.lake import checkpoint_dir
 
 
 def approx_distinct_listeners(log: DataFrame, lg_k: int = 12) -> DataFrame:
@@ -83,7 +84,9 @@ def approx_heavy_songs(log: DataFrame, share: float = 0.01, error: float = 0.002
     capacity = int(1 / error)
     p = plays(log).where(F.col("song").isNotNull()).select("song")
     summaries = p.mapInPandas(_misra_gries(capacity), SUMMARY)
-    merged = summaries.groupBy("song").agg(F.sum("count").alias("est"), F.sum("total").alias("total"))
+    checkpoint_dir(log.sparkSession)
+    # The merged summary is stored, as both the total and the result are read from it.
+    merged = summaries.groupBy("song").agg(F.sum("count").alias("est"), F.sum("total").alias("total")).checkpoint()
     n = merged.where(F.col("song").isNull()).select("total").first()
     total = int(n[0]) if n and n[0] is not None else 0
     heavy = merged.where(F.col("song").isNotNull() & (F.col("est") >= F.lit((share - error) * total)))

@@ -41,6 +41,7 @@ def stationary_rank(
 
     spark = edges.sparkSession
     checkpoint_dir(spark)
+    edges = edges.checkpoint()
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     names = edges.select(F.col("src").alias("name")).union(edges.select(F.col("dst").alias("name")))
     ids = dense_index(names, "name", "id").checkpoint()

@@ -46,8 +46,14 @@ def json_schema_inference(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "feed string, field string, type string")
 
 
-def zipped_feed_scan(spark: SparkSession, root: str) -> DataFrame:
-    return A.archive_lines(A.scan_archives(load_input(spark, root, "feed_archives")))
+def zipped_feed_scan(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The lines of all readable archives; table ``unreadable_archives`` under ``out`` reports the others."""
+    out = out or scratch_root(spark, "zipped_feed_scan")
+    path = table_path(out, "archive_scan")
+    A.scan_archives(load_input(spark, root, "feed_archives")).write.mode("overwrite").parquet(path)
+    scan = spark.read.parquet(path)
+    write_table(A.unreadable_archives(scan), out, "unreadable_archives", [])
+    return A.archive_lines(scan)
 
 
 def corrupt_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
