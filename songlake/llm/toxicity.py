@@ -35,7 +35,10 @@ ORDINARY_BYTES, TOXIC_BYTES = 60_000, 30_000
 WORDS_KEPT = 500_000
 LONGEST_WORD = 200
 # A match of this text before and after each word keeps the block compressible, however short the word.
-FRAME = b" ~a frame that both dictionaries hold, put around every window~ "
+FRAME = b" ~a frame that both dictionaries hold, put around every window~"
+# Put before every word of a dictionary or window. A word that lies inside a longer one costs a second match, so
+# the toxic dictionary saves bytes on whole words and beginnings only.
+WORD_START = b"\x01\x02\x03 "
 SETTINGS = {"strategy": 5, "min_match": 4, "window_log": 17, "hash_log": 17, "chain_log": 17, "search_log": 4}
 
 
@@ -53,7 +56,7 @@ class WindowGains:
         return zstandard.ZstdCompressor(compression_params=settings, dict_data=content)
 
     def _gain(self, word: str) -> int:
-        window = FRAME + word[:LONGEST_WORD].encode("utf-8", "replace") + FRAME[:20]
+        window = FRAME + WORD_START + word[:LONGEST_WORD].encode("utf-8", "replace") + WORD_START + FRAME[:20]
         ordinary, toxic = (len(c.compress(window)) for c in self.compressors)
         return ordinary - toxic
 
@@ -103,7 +106,7 @@ def typical_words(sample: DataFrame, least_share: float = 0.01, least_lift: floa
 
     def content(found: DataFrame, by: str, size: int) -> bytes:
         top = found.orderBy(F.desc(by), "word").limit(size // 4).select("word").collect()
-        return b"".join(b" " + r.word.encode("utf-8", "replace") for r in reversed(top))[-size:] + b" "
+        return b"".join(WORD_START + r.word.encode("utf-8", "replace") for r in reversed(top))[-size:] + WORD_START
 
     return content(per_word.where(~typical & (F.col("o") > 0)), "o", ORDINARY_BYTES), content(per_word.where(typical), "t", TOXIC_BYTES)
 
