@@ -83,6 +83,8 @@ def stationary_rank(
         if last_delta and abs(delta / last_delta - r) < 0.05 * r:
             x = pair.select("s", ((F.col("x") - F.lit(r) * F.col("x0")) / F.lit(1.0 - r)).alias("x")).checkpoint()
         last_delta = delta
+    else:
+        raise RuntimeError(f"the rank did not converge in {max_iter} iterations")
     full = ids.join(x.withColumnRenamed("s", "id"), "id", "left").select(
         F.col("name").alias("node"), F.coalesce("x", F.lit(base)).alias("x")
     )

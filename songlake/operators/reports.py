@@ -191,32 +191,23 @@ def churned_users(log: DataFrame) -> DataFrame:
 def upgrade_funnel(log: DataFrame) -> DataFrame:
     """Users reaching each step: active, played, visited upgrade after playing, submitted after visiting."""
     rows = _with_user(log).where(F.col("user_id").isNotNull()).select("user_id", "ts", "page")
-    users = rows.groupBy("user_id").agg(F.min(F.when(C.is_play("page"), F.col("ts"))).alias("first_play"))
-    up = rows.where(F.col("page").isin("Upgrade", "Submit Upgrade")).join(
-        users.where(F.col("first_play").isNotNull()), "user_id"
+    users = rows.groupBy("user_id").agg(
+        F.min(F.when(C.is_play("page"), F.col("ts"))).alias("first_play"),
+        F.max(F.when(F.col("page") == "Submit Upgrade", F.col("ts"))).alias("last_submit"),
     )
-    visited = (
-        up.where((F.col("page") == "Upgrade") & (F.col("ts") >= F.col("first_play")))
-        .groupBy("user_id")
-        .agg(F.min("ts").alias("visit_ts"))
+    visits = rows.where(F.col("page") == "Upgrade").select("user_id", "ts")
+    steps = users.join(visits, "user_id", "left").groupBy("user_id", "first_play", "last_submit").agg(
+        F.min(F.when(F.col("ts") >= F.col("first_play"), F.col("ts"))).alias("visit")
     )
-    submitted = (
-        up.where(F.col("page") == "Submit Upgrade")
-        .join(visited, "user_id")
-        .where(F.col("ts") >= F.col("visit_ts"))
-        .select("user_id")
-        .distinct()
+    reached = steps.agg(
+        F.count(F.lit(1)).alias("active"),
+        F.count("first_play").alias("played"),
+        F.count("visit").alias("visited_upgrade"),
+        F.count_if(F.col("last_submit") >= F.col("visit")).alias("submitted_upgrade"),
     )
-    counts = [
-        users.select(F.lit(1).alias("step"), F.lit("active").alias("step_name"), F.count(F.lit(1)).alias("users")),
-        users.select(F.lit(2), F.lit("played"), F.count("first_play")),
-        visited.select(F.lit(3), F.lit("visited_upgrade"), F.count(F.lit(1))),
-        submitted.select(F.lit(4), F.lit("submitted_upgrade"), F.count(F.lit(1))),
-    ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.union(c)
-    return out
+    numbered = F.array(*[F.struct(F.lit(i).alias("step"), F.lit(c).alias("step_name"), F.col(c).alias("users"))
+                         for i, c in enumerate(reached.columns, 1)])
+    return reached.select(F.inline(numbered))
 
 
 def unmatched_play_titles(log: DataFrame, song_records: DataFrame) -> DataFrame:

@@ -282,16 +282,11 @@ def co_listened_songs(log: DataFrame, min_sessions: int = 20) -> DataFrame:
         .agg(F.array_sort(F.collect_list("song")).alias("s"))
         .where(F.size("s") >= 2)
     )
-    pairs = sets.select(
-        F.explode(
-            F.expr(
-                "flatten(transform(sequence(1, size(s) - 1), i -> "
-                "transform(slice(s, i + 1, size(s) - i), b -> named_struct('a', s[i - 1], 'b', b))))"
-            )
-        ).alias("p")
-    )
+    # One song after the other is paired with those behind it, so a long session never holds all its pairs at once.
+    firsts = sets.select("s", F.posexplode("s").alias("i", "song_a"))
+    pairs = firsts.select("song_a", F.explode(F.slice("s", F.col("i") + 2, F.size("s"))).alias("song_b"))
     return (
-        pairs.groupBy(F.col("p.a").alias("song_a"), F.col("p.b").alias("song_b"))
+        pairs.groupBy("song_a", "song_b")
         .agg(F.count(F.lit(1)).alias("sessions"))
         .where(F.col("sessions") >= min_sessions)
     )

@@ -2,8 +2,10 @@
 
 import os
 
+from pyspark.sql import functions as F
 
 from songlake.operators import dimensions as D
+from songlake.operators import merge as M
 from songlake.plans import jobs
 from songlake.sources.lake import read_table, table_path
 from tests.compare import bag
@@ -57,7 +59,7 @@ def test_month_reload_keeps_other_months_byte_for_byte(spark, workdir):
     assert bag(got.collect()) == bag(D.build_songplays(log, songs).drop("songplay_id").select(*got.columns).collect())
 
 
-def test_catalog_upsert_rewrites_only_touched_buckets(spark, workdir):
+def test_catalog_upsert_keeps_one_row_per_track(spark, workdir):
     result = jobs.song_catalog_upsert(spark, _root(), out=workdir)
     rows = result.collect()
     ids = [r.track_id for r in rows]
@@ -91,3 +93,19 @@ def test_month_reload_empties_a_month_without_plays(spark, workdir):
     assert all(after[k] == before[k] for k in before if "month=12" not in k)
     months = {(r.year, r.month) for r in read_table(spark, workdir, "songplays").select("year", "month").distinct().collect()}
     assert (2018, 12) not in months and months
+
+
+def test_merge_rewrites_only_touched_buckets(spark, workdir):
+    path = f"{workdir}/table"
+    rows = spark.range(200).selectExpr("id", "0 AS version")
+    M.write_bucketed(rows, path, ["id"], M.buckets_for(200, rows_per_bucket=25))
+    before = _files(path)
+    update = spark.createDataFrame([(7, 1), (1000, 1)], "id long, version int")
+    M.merge_into(spark, path, update, ["id"], [F.col("version")], f"{workdir}/staging")
+    after = _files(path)
+    touched = {f"buckets=9/bucket={r[0]}/" for r in update.select(M.key_bucket(["id"], 9)).collect()}
+    kept = {k for k in before if not any(t in k for t in touched)}
+    assert kept and all(after[k] == before[k] for k in kept)
+    assert not any(k in after for k in before if k not in kept)
+    stored = {r.id: r.version for r in spark.read.parquet(path).collect()}
+    assert stored == {**{i: int(i == 7) for i in range(200)}, 1000: 1}
