@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,6 +13,7 @@ from songlake.schemas import LOG_EVENT, SONG_FILE_FIELDS
 from songlake.sources import archives as A
 from songlake.sources import feeds as FD
 from songlake.sources.lake import load_input, scratch_root, table_path, write_table
+from songlake.streaming.sources import write_batch
 
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
@@ -25,24 +28,38 @@ def log_file_scan(spark: SparkSession, root: str) -> DataFrame:
     return FD.scan_log_lines(_raw(spark, root))
 
 
-def infer_line_schema(spark: SparkSession, lines: DataFrame, folder: str) -> T.StructType:
-    """Infers one JSON schema over all ``line`` texts, as ``spark.read.json`` would over the files.
+def _type_name(kind: T.DataType) -> str:
+    """A merged JSON type in lower-case DDL; values of mixed kinds, and keys that are always null, are strings."""
+    if isinstance(kind, T.StructType):
+        return f"struct<{','.join(f'{f.name}:{_type_name(f.dataType)}' for f in sorted(kind, key=lambda f: f.name))}>"
+    if isinstance(kind, T.ArrayType):
+        return f"array<{_type_name(kind.elementType)}>"
+    if isinstance(kind, (T.LongType, T.DecimalType)):  # decimals are integers of more than 18 digits
+        return "bigint"
+    return kind.simpleString() if isinstance(kind, (T.DoubleType, T.BooleanType)) else "string"
+
+
+def infer_line_schema(lines: DataFrame) -> dict[str, str]:
+    """Every top-level key of the JSON objects in ``line``, case kept, with its merged type.
 
-    The lines are landed as text under ``folder`` and inferred from there, so
-    the inference pass runs on the executors over every line.
+    One aggregation over all lines. With a line that is not an object there is
+    also a field ``_corrupt_record``.
     """
-    lines.select("line").write.mode("overwrite").text(folder)
-    return spark.read.json(folder).schema
+    # With an exponent, a number such as 2.0 stays a fraction instead of becoming an integer.
+    exact = F.regexp_replace("line", r"(\d\.\d+)(?=\s*[,}\]])", "$1e0")
+    value = F.when(FD.is_json_object("line"), F.try_parse_json(exact))
+    merged, others = lines.agg(F.schema_of_variant_agg(value), F.count_if(~FD.is_json_object("line"))).first()
+    ddl = re.sub(r"`(?:[^`]|``)*`|OBJECT<", lambda m: "STRUCT<" if m[0] == "OBJECT<" else m[0], merged)
+    kind = T.DataType.fromDDL(ddl)
+    found = {f.name: _type_name(f.dataType) for f in kind} if isinstance(kind, T.StructType) else {}
+    return found | ({"_corrupt_record": "string"} if others else {})
 
 
 def json_schema_inference(spark: SparkSession, root: str) -> DataFrame:
     """One row per feed and top-level field with the merged JSON type, in lower-case DDL."""
     raw = _raw(spark, root)
-    work = scratch_root(spark, "json_schema_inference")
-    rows = []
-    for feed, lines in (("song", FD.song_lines(raw)), ("log", FD.log_lines(raw))):
-        schema = infer_line_schema(spark, lines, f"{work}/{feed}")
-        rows += [(feed, f.name, f.dataType.simpleString()) for f in schema.fields]
+    feeds = {"song": FD.song_lines(raw), "log": FD.log_lines(raw)}
+    rows = [(feed, *field) for feed, lines in feeds.items() for field in infer_line_schema(lines).items()]
     return spark.createDataFrame(rows, "feed string, field string, type string")
 
 
@@ -56,22 +73,24 @@ def zipped_feed_scan(spark: SparkSession, root: str, out: str | None = None) ->
     return A.archive_lines(scan)
 
 
-def corrupt_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Lands good log lines in an events table and bad ones, with text and reason, in a quarantine.
+def corrupt_line_quarantine(spark: SparkSession, root: str, out: str | None = None, delivery: int = 0) -> DataFrame:
+    """Appends good log lines to an events table and bad ones, with text and reason, to a quarantine.
 
-    Returns the verdict of every line, read back from the two stored tables.
+    Each delivery is appended under its own number, so running one again
+    replaces its rows and no others. Returns the verdict of every line in the
+    two stored tables.
     """
-    out = scratch_root(spark, "corrupt_line_quarantine")
-    verdicts = FD.line_verdicts(_raw(spark, root))
-    store = f"{out}/verdicts"
-    verdicts.write.mode("overwrite").parquet(store)
+    out = out or scratch_root(spark, "corrupt_line_quarantine")
+    store = f"{scratch_root(spark, 'line_verdicts')}/verdicts"
+    FD.line_verdicts(_raw(spark, root)).write.parquet(store)
     landed = spark.read.parquet(store)
-    fields = [f.name for f in LOG_EVENT.fields]
-    write_table(landed.where(F.col("verdict") == "ok").select("path", "line_no", *fields), out, "events", [])
-    write_table(landed.where(F.col("verdict") != "ok").select("path", "line_no", "line", "verdict"), out, "quarantine", [])
-    events = spark.read.parquet(table_path(out, "events")).select("path", "line_no", F.lit("ok").alias("verdict"))
-    bad = spark.read.parquet(table_path(out, "quarantine")).select("path", "line_no", "verdict")
-    return events.unionByName(bad)
+    events, quarantine = table_path(out, "events"), table_path(out, "quarantine")
+    write_batch(landed.where("verdict = 'ok'").drop("line", "verdict"), events, delivery)
+    write_batch(landed.where("verdict <> 'ok'").select("path", "line_no", "line", "verdict"), quarantine, delivery)
+    keys = "path string, line_no int"
+    good = spark.read.schema(keys).parquet(events).withColumn("verdict", F.lit("ok"))
+    bad = spark.read.schema(f"{keys}, verdict string").parquet(quarantine)
+    return good.unionByName(bad).select("path", "line_no", "verdict")
 
 
 def late_event_report(spark: SparkSession, root: str) -> DataFrame:
@@ -136,13 +155,3 @@ def archive_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("rejected", F.lit(0)).cast("long").alias("rejected"),
         F.coalesce("archives", F.lit(0)).cast("long").alias("archives"),
     )
-
-
-def song_records_from_raw(spark: SparkSession, root: str) -> DataFrame:
-    return FD.song_records_from_scan(FD.scan_song_lines(_raw(spark, root)))
-
-
-def log_events_from_raw(spark: SparkSession, root: str) -> DataFrame:
-    return FD.scan_log_lines(_raw(spark, root)).drop("path", "line_no", FD.CORRUPT)
-
-

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from songlake.plans.feeds import infer_line_schema
+from songlake.plans.feeds import corrupt_line_quarantine, infer_line_schema
 from songlake.schemas import SONGS
 from songlake.sources import archives as A
 from songlake.sources import feeds as FD
@@ -57,16 +57,41 @@ def test_log_lines_both_layouts_and_verdicts(spark):
     assert by_line[("log_data/2018-11-02-events-00.json", 3)] == "malformed"
 
 
-def test_schema_inference_merges_types(spark, workdir):
+def test_schema_inference_merges_types(spark):
     lines = ['{"a": "7", "b": 1.5, "c": null, "d": {"y": 1}}', '{"a": 8, "b": 2, "d": {"x": [true]}, "e": []}', "{broken"]
-    schema = infer_line_schema(spark, spark.createDataFrame([(x,) for x in lines], "line string"), f"{workdir}/lines")
-    types = {f.name: f.dataType.simpleString() for f in schema.fields}
+    types = infer_line_schema(spark.createDataFrame([(x,) for x in lines], "line string"))
     assert types == {
         "_corrupt_record": "string", "a": "string", "b": "double", "c": "string",
         "d": "struct<x:array<boolean>,y:bigint>", "e": "array<string>",
     }
 
 
+def test_schema_inference_keeps_case_empty_objects_and_long_integers(spark):
+    lines = [
+        '{"userId": 1, "userid": "a", "none": {}, "list": [{}], "long": 123456789012345678901234, "whole": 2.0}',
+        '{"userId": 2, "a key": [1, "x"], "long": 5, "whole": 7, "mixed": 1}', '{"mixed": true}', '[{"inner": 1}]',
+    ]
+    types = infer_line_schema(spark.createDataFrame([(x,) for x in lines], "line string"))
+    assert types == {
+        "_corrupt_record": "string", "userId": "bigint", "userid": "string", "none": "struct<>", "list": "array<struct<>>",
+        "long": "bigint", "whole": "double", "a key": "array<string>", "mixed": "string",
+    }
+    assert infer_line_schema(spark.createDataFrame([], "line string")) == {}
+
+
+def test_quarantine_appends_deliveries_and_replaces_a_repeated_one(spark, workdir):
+    # Made-up log lines: good, broken and without a time.
+    lines = ['{"ts": 5, "page": "Home"}', "{broken", '{"page": "Home"}']
+    raw = spark.createDataFrame([("log_data/2018-11-02-events.json", i, x) for i, x in enumerate(lines, 1)], RAW)
+    raw.write.parquet(f"{workdir}/raw_files.parquet")
+    for delivery in (1, 2, 2):
+        found = corrupt_line_quarantine(spark, workdir, f"{workdir}/out", delivery)
+    assert sorted((r.line_no, r.verdict) for r in found.collect()) == sorted(2 * [(1, "ok"), (2, "malformed"), (3, "missing_ts")])
+    bad = spark.read.parquet(f"{workdir}/out/quarantine").where("batch_id = 2").select("line").collect()
+    assert {r.line for r in bad} == set(lines[1:])
+    assert [r.ts for r in spark.read.parquet(f"{workdir}/out/events").collect()] == [5, 5]
+
+
 def _zip(members: dict) -> bytes:
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as z:
