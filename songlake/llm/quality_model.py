@@ -31,17 +31,18 @@ SLOTS = 1 << 15
 GRAM_SIZES = (3, 4)
 REPEATED = "<again>"
 WORDS_KEPT = 1_000_000
-LONGEST_WORD = 64
+LONGEST_KEPT = 64
+BLOCK = 1 << 16
 
 
-def subwords(word: str) -> list[int]:
-    """Slots of the word and of its n-grams; of a very long word, those of its first and last bytes."""
+def subwords(word: str) -> Iterator[list[int]]:
+    """Slots of the word and of all its n-grams, for ``BLOCK`` bytes of it at a time."""
     marked = b"<" + word.encode("utf-8", "replace") + b">"
-    slots = [zlib.crc32(marked, 1) % SLOTS]
-    for part in [marked] if len(marked) <= 2 * LONGEST_WORD else [marked[:LONGEST_WORD], marked[-LONGEST_WORD:]]:
+    yield [zlib.crc32(marked, 1) % SLOTS]
+    for start in range(0, len(marked), BLOCK):
         for n in GRAM_SIZES:
-            slots += [zlib.crc32(part[i : i + n]) % SLOTS for i in range(len(part) - n + 1)]
-    return slots
+            part = marked[start : start + BLOCK + n - 1]
+            yield [zlib.crc32(part[i : i + n]) % SLOTS for i in range(len(part) - n + 1)]
 
 
 def tokens(text: str) -> list[str]:
@@ -56,21 +57,28 @@ def bag(text: str) -> tuple[np.ndarray, np.ndarray]:
     for token in tokens(text):
         found[token] = found.get(token, 0) + 1
     for token, n in found.items():
-        np.add.at(counts, subwords(token), n)
+        for slots in subwords(token):
+            np.add.at(counts, np.array(slots, np.int64), n)
     slots = np.flatnonzero(counts)
     return slots.astype(np.int32), (counts[slots] / max(1.0, counts.sum())).astype(np.float32)
 
 
 class WordShares(dict):
-    """Each token's sum of log-odds and number of subwords, as real and imaginary part, to add both at once."""
+    """Each token's sum of log-odds and number of subwords, as real and imaginary part, to add both at once.
+
+    Long tokens, such as paragraphs of a script without spaces, seldom come again and are not remembered.
+    """
 
     def __init__(self, log_odds: np.ndarray):
         super().__init__()
         self.log_odds = log_odds.tolist()
 
     def __missing__(self, token: str) -> complex:
-        slots = subwords(token)
-        share = self[token] = complex(sum([self.log_odds[s] for s in slots]), len(slots))
+        share = 0j
+        for slots in subwords(token):
+            share += complex(sum([self.log_odds[s] for s in slots]), len(slots))
+        if len(token) <= LONGEST_KEPT:
+            self[token] = share
         return share
 
 

@@ -54,3 +54,14 @@ def test_scores_of_texts_that_were_not_learned(labelled, module, label):
     assert len(odd) == len(ODD) and all(0 <= r.score <= 1 for r in odd)
     assert module.score(docs.limit(3), module.train(docs, labels.limit(0))).count() == 3
     assert module.score(docs.limit(0), model).count() == 0
+
+
+def test_quality_score_reads_the_middle_of_a_text_without_spaces():
+    odds = quality_model.np.zeros(quality_model.SLOTS)
+    odds[quality_model.zlib.crc32("差".encode()) % quality_model.SLOTS] = 1e7
+    score = quality_model.QualityModel(odds, 0.0).scorer()
+    for length in (100, 30_000):
+        text = "好" * length + "差" + "好" * length
+        assert score(text) > 0.99 and score(text.replace("差", "好")) == 0.5
+        slots, shares = quality_model.bag(text)
+        assert shares[slots == quality_model.zlib.crc32("差".encode()) % quality_model.SLOTS] > 0
