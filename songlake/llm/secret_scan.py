@@ -1,7 +1,8 @@
 """Finds secrets in texts: a pattern proposes candidates, a random forest removes false alarms.
 
-A candidate is a long run of letters, digits and a few marks that has a digit.
-The forest judges it by its length, its changes between kinds of characters,
+A candidate is a long run of letters, digits and a few marks that has a digit,
+or, whatever its length and marks, what follows a word such as "password" or
+stands in the user part of a URL. The forest judges it by its length, its changes between kinds of characters,
 how much of it dictionary words cover, the path or source of the text, and the
 words around it. It is trained on labelled findings; ``example_findings``
 makes a set that covers usual secrets and what is usually taken for them.
@@ -10,11 +11,15 @@ All work on texts is in DataFrame functions and Spark's own forest.
 
 Defined results for odd rows: null and empty texts have no findings; repeated
 rows and ids are scanned like any other; equal texts are cleaned alike, even
-when only the source of one makes a finding in it a secret.
+when only the source of one makes a finding in it a secret. A secret that no
+other text would equal by chance is replaced wherever its text repeats it, any
+other, such as a plain word, only where it was found.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel, Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -22,12 +27,24 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CANDIDATE = r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[\w+/-]{16,}+={0,2}"
+LONG_RUN = r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[\w+/-]{16,}+={0,2}"
+NAMES = r"(?i:passw(?:or)?d|passwort|passphrase|pwd|secret|token|credential|(?:api|access|private)[_ -]?key|bearer)"
+# After a name: up to the closing quote, or else to a space, the next setting or a tag.
+NAMED = (
+    r"(?<=[\s=:>\"'`])(?=[^\s=:\"'`])(?<=" + NAMES + r"\w{0,30}[\"'\])]{0,2}(?:\s{0,4}(?:[:=]{1,2}>?|\bis\b)\s{0,4}|\s{1,4})([\"'`]?))"
+    r"(?:(?!\1)[^\r\n]+?(?<!\\)(?=\1)|\S+?(?=[,;.)\]}>\"'`]{0,3}(?:\s|\z)|[&,;]\w+=|</?\w))"
+)
+IN_URL = r"(?<=://[^\s/:@]{0,255}:)[^\s/\"<>]+(?=@)|(?<=://)[^\s/:@\"<>]+(?=@)"
+ANY = f"{NAMED}|{IN_URL}|{LONG_RUN}"
+# Texts without this have long runs only, which are faster to find alone.
+HINT = NAMES + r"|://[^\s/]+@"
+DISTINCT = r"(?s)^(?=.*[0-9])(?:.{16,}|(?=.*[^0-9]).{8,})$"
 CONTEXT = 40
 REPLACEMENT = "[SECRET]"
 KEYWORDS = r"(key|token|secret|passw|pwd|auth|credential|bearer|private)\w*\W{0,6}$"
 HARMLESS = r"(commit|sha\d*|hash|digest|checksum|md5|uuid|guid|\bid|rev\w*|version|etag|base64|order|card|phone|path|file)\W{0,6}$"
 PREFIXES = r"^(AKIA|ASIA|ghp_|gho_|sk_live_|sk-|xox[bp]-|glpat-|AIza|eyJ)"
+CODE = r"(?i)^(null|none|nil|true|false|str|string|undefined|\*+|[0-9]{1,5})$|^[$<{%]|^[a-z_]\w*(\.[a-z_]\w*)*([(\[].*|\.[a-z_]+)$|^\w+=[\"']"
 PLACES = r"(?i)test|example|sample|fixture|docs?/|\.lock|\.min\.|vendor"
 # Words that make up identifiers, paths and prose rather than secrets.
 DICTIONARY = (
@@ -41,21 +58,30 @@ DICTIONARY = (
 ).split()
 FEATURES = [
     "length", "class_changes", "digit_share", "upper_share", "letter_pairs", "dictionary_share", "slashes", "known_prefix",
-    "after_keyword", "after_harmless", "assigned", "quoted", "harmless_place",
+    "after_keyword", "after_harmless", "assigned", "quoted", "harmless_place", "letters_only", "set_tightly", "in_url", "code",
 ]
 
 
+def pieces() -> tuple[Column, Column]:
+    """The candidates in ``text``, and what stands before, between and after them."""
+    hinted = F.col("text").rlike(HINT)
+    values = [F.regexp_extract_all("text", F.lit(p), F.lit(0)) for p in (ANY, LONG_RUN)]
+    around = [F.split("text", p, -1) for p in (ANY, LONG_RUN)]
+    return F.when(hinted, values[0]).otherwise(values[1]), F.when(hinted, around[0]).otherwise(around[1])
+
+
 def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """One row per candidate: ``doc_id``, ``path``, ``text_key``, ``place`` in the text, ``value``, ``before`` and ``after``.
 
     ``text_key`` is a hash of the whole text.
     """
+    values, between = pieces()
     found = docs.select(
         "doc_id", F.col(path).cast("string").alias("path"), F.xxhash64("text").alias("text_key"),
-        F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("values"), "text",
+        values.alias("values"), "text",
     ).where(F.size("values") > 0)
     around = F.transform(
-        F.split("text", CANDIDATE, -1), lambda t: F.struct(F.substr(t, F.lit(1), F.lit(CONTEXT)).alias("head"), F.right(t, F.lit(CONTEXT)).alias("tail"))
+        between, lambda t: F.struct(F.substr(t, F.lit(1), F.lit(CONTEXT)).alias("head"), F.right(t, F.lit(CONTEXT)).alias("tail"))
     )
     found = found.select("doc_id", "path", "text_key", "values", around.alias("around"))
     zipped = F.arrays_zip("values", "around", F.expr("slice(around, 2, size(around))").alias("next"))
@@ -93,6 +119,10 @@ def features(found: DataFrame) -> DataFrame:
         "assigned": before.rlike(r"[=:]\s*[\"']?$"),
         "quoted": before.rlike(r"[\"']$") & after.rlike(r"^[\"']"),
         "harmless_place": F.coalesce(F.col("path").rlike(PLACES), F.lit(False)),
+        "letters_only": value.rlike(r"^[\p{L}\p{M}\s'-]+$"),
+        "set_tightly": before.rlike(r"\w=$"),
+        "in_url": before.rlike(r"://[^\s/@]*:$") & after.startswith("@"),
+        "code": value.rlike(CODE),
     }
     return found.select("*", *[inputs[name].cast("double").alias(f"f_{name}") for name in FEATURES])
 
@@ -123,7 +153,31 @@ def example_findings(spark: SparkSession, size: int = 6000) -> DataFrame:
     before = F.when(known, F.concat(F.lit("then "), key, mark, quote)).when(F.col("kind") < 6, F.concat(F.lit("see "), label, mark, quote))
     before = F.coalesce(before, F.concat(F.lit("and the "), pick("o", ["", "in ", "other ", "= ", "token bucket "])))
     found = rows.select("path", value.alias("value"), before.alias("before"), F.concat(F.when(F.col("kind") < 6, quote).otherwise(""), F.lit(" and")).alias("after"), known.cast("double").alias("is_secret"))
-    return found.where(F.length("value") >= 16)
+    return found.where(F.length("value") >= 16).unionByName(example_passwords(rows, pick, random, words, number))
+
+
+def example_passwords(rows: DataFrame, pick: Callable, random: Column, words: list[Column], number: Column) -> DataFrame:
+    """Made-up short secrets after names and in URLs, and the words and code that stand there too."""
+    mark = pick("pm", ["!", "&", "#", "$", "-", "_", ""])
+    strong = pick("ps", [F.concat(F.initcap(words[0]), mark, F.left(number, F.lit(2))), F.concat(words[1], F.left(number, F.lit(3)), mark),
+                         F.concat(F.left(random, F.lit(5)), mark, F.left(number, F.lit(1)), F.substr(random, F.lit(9), F.lit(4)))])
+    plain = pick("pp", [*words, F.concat(words[0], words[1]), F.regexp_replace(F.left(random, F.lit(12)), "[0-9]", "")])
+    code = pick("pc", ["null", "None", "true", "string", "****", "${PASSWORD}", "<password>", F.concat(F.lit("get_"), words[0], F.lit("()")),
+                       F.concat(F.lit("self."), words[0]), F.concat(words[0], F.lit("."), words[1]), F.concat(words[0], F.lit('["'), words[1], F.lit('"]')),
+                       F.concat(words[0], F.lit('="'), words[1], F.lit('"')), F.left(number, F.lit(1)), F.left(number, F.lit(4))])
+    name = pick("pn", ["password", "the secret", "DB_PASSWORD", "token", "passwd", "pwd", "api_key"])
+    sets, quote = pick("pa", [" = ", ": ", "=", " is ", " "]), pick("pq", ['"', "'"])
+    url = F.concat(pick("pu", ["see postgres://", "https://", "url=ftp://"]), words[2], F.lit(":"))
+    kinds = [  # value, before, after, is_secret
+        (strong, F.concat(name, sets), F.lit(" and"), 1), (strong, F.concat(name, sets, quote), quote, 1),
+        (plain, F.concat(name, pick("pt", [" = ", ": ", "="]), quote), quote, 1), (plain, F.concat(name, F.lit("=")), F.lit(" and"), 1),
+        (pick("pv", [strong, plain]), url, F.lit("@host/"), 1),
+        (plain, F.concat(name, pick("ph", [" ", " is ", ": ", " = "])), F.lit(" and"), 0), (code, F.concat(name, sets), F.lit(" and"), 0),
+        (words[0], F.lit("ssh://"), F.lit("@host/"), 0),
+    ]
+    made = F.element_at(F.array(*[F.struct(v.alias("value"), b.alias("before"), a.alias("after"), F.lit(float(y)).alias("is_secret")) for v, b, a, y in kinds]),
+                        (F.col("kind") + 1).cast("int"))
+    return rows.select("path", made.alias("made")).select("path", "made.*")
 
 
 def train(findings: DataFrame, trees: int = 30, depth: int = 8) -> PipelineModel:
@@ -146,9 +200,14 @@ def scan(docs: DataFrame, model: PipelineModel, path: str = "source", threshold:
 def redact(docs: DataFrame, model: PipelineModel, path: str = "source", threshold: float = 0.5) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced; all rows and columns stay."""
     secrets = scan(docs, model, path, threshold).where("is_secret")
-    longest_first = F.sort_array(F.collect_set(F.struct(F.length("value").alias("n"), "value")), asc=False)
-    per_text = secrets.groupBy("text_key").agg(longest_first.alias("secrets"))
+    distinct = F.when(F.col("value").rlike(DISTINCT), F.struct(F.length("value").alias("n"), "value"))
+    per_text = secrets.groupBy("text_key").agg(F.sort_array(F.collect_set(distinct), asc=False).alias("secrets"), F.collect_set("place").alias("places"))
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_key")).join(per_text, "text_key", "left")
-    clean = F.aggregate("secrets", F.col("row.text"), lambda text, s: F.replace(text, s.value, F.lit(REPLACEMENT)))
+    rows = rows.select("row", "secrets", "places", F.when(F.col("places").isNotNull(), F.col("row.text")).alias("text"))
+    values, between = pieces()
+    rows = rows.select("row", "secrets", "places", values.alias("values"), between.alias("between"))
+    value = lambda i: F.when(F.array_contains("places", i), F.lit(REPLACEMENT)).otherwise(F.coalesce(F.get("values", i), F.lit("")))
+    in_place = F.array_join(F.transform("between", lambda t, i: F.concat(t, value(i))), "")
+    clean = F.aggregate("secrets", in_place, lambda text, s: F.replace(text, s.value, F.lit(REPLACEMENT)))
     text = F.when(F.col("secrets").isNull(), F.col("row.text")).otherwise(clean)
     return rows.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])

@@ -37,3 +37,18 @@ def test_secrets_are_replaced_and_everything_else_stays(spark, model):
 def test_context_of_each_candidate(spark):
     found = S.candidates(documents(spark, [(1, f"{SECRET} then {OTHER}")])).orderBy("place").collect()
     assert [(r.value, r.before, r.after) for r in found] == [(SECRET, "", " then "), (OTHER, " then ", "")]
+
+
+def test_short_secrets_after_names_and_in_urls(spark, model):
+    # Made-up passwords.
+    rows = [
+        ('password = "Tr0ub4dor&3" then Tr0ub4dor&3', "password = \"[SECRET]\" then [SECRET]"),
+        ("open postgres://admin:hunter2!@db.local/songs now", "open postgres://admin:[SECRET]@db.local/songs now"),
+        ("DB_PASSWORD=x9!kQ;User=bob", "DB_PASSWORD=[SECRET];User=bob"),
+        ('the dog; "password": "dog", "pet": "dog"', 'the dog; "password": "[SECRET]", "pet": "dog"'),
+        ("the secret garden has a token of love, and the password is required", None),
+        ("password = get_password() or token: None", None),
+    ]
+    docs = documents(spark, [(i, text) for i, (text, _) in enumerate(rows)])
+    found = {r.doc_id: r.text for r in S.redact(docs, model).collect()}
+    assert found == {i: want or text for i, (text, want) in enumerate(rows)}
