@@ -42,6 +42,15 @@ WORD_START = b"\x01\x02\x03 "
 SETTINGS = {"strategy": 5, "min_match": 4, "window_log": 17, "hash_log": 17, "chain_log": 17, "search_log": 4}
 
 
+def windows(text: str) -> list[str]:
+    """The words of a text; of runs of over ``LONGEST_WORD`` letters, overlapping parts of that length."""
+    words = WORD.findall(text.lower())
+    if max(map(len, words), default=0) <= LONGEST_WORD:
+        return words
+    half = LONGEST_WORD // 2
+    return [w[i : i + LONGEST_WORD] for w in words for i in range(0, max(1, len(w) - half), half)]
+
+
 class WindowGains:
     """Bytes that the toxic dictionary saves on each word against the ordinary one, remembered per word."""
 
@@ -56,13 +65,13 @@ class WindowGains:
         return zstandard.ZstdCompressor(compression_params=settings, dict_data=content)
 
     def _gain(self, word: str) -> int:
-        window = FRAME + WORD_START + word[:LONGEST_WORD].encode("utf-8", "replace") + WORD_START + FRAME[:20]
+        window = FRAME + WORD_START + word.encode("utf-8", "replace") + WORD_START + FRAME[:20]
         ordinary, toxic = (len(c.compress(window)) for c in self.compressors)
         return ordinary - toxic
 
     def counts(self, text: str) -> tuple[int, int, int, int]:
         """Windows that save at least one, two and three bytes, and all windows."""
-        words = WORD.findall(text.lower())
+        words = windows(text)
         if len(self.known) > WORDS_KEPT:
             self.known.clear()
         for word in set(words).difference(self.known):

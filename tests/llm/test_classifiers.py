@@ -65,3 +65,9 @@ def test_quality_score_reads_the_middle_of_a_text_without_spaces():
         assert score(text) > 0.99 and score(text.replace("差", "好")) == 0.5
         slots, shares = quality_model.bag(text)
         assert shares[slots == quality_model.zlib.crc32("差".encode()) % quality_model.SLOTS] > 0
+
+
+def test_toxicity_reads_long_runs_of_letters_to_the_end():
+    gains = toxicity.WindowGains(toxicity.WORD_START + b"ordinary", toxicity.WORD_START + b"blorgheadsnarvling")
+    run = "".join(random.Random(1).choices("abcdefghijklmnopqrstuvwxyz", k=500))
+    assert gains.counts(run)[2] == 0 and gains.counts(run + "blorgheadsnarvling")[2] > 0
