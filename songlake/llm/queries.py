@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songlake.llm import (
-    decontamination, language_id, packing, quality_model, quality_rules, secret_scan, simhash, token_rollup, toxicity, warc,
+    collocations, decontamination, language_id, merkle, ngram_join, packing, quality_model, quality_rules, secret_scan, simhash,
+    token_rollup, toxicity, warc,
 )
 from songlake.sources.lake import load_input, scratch_root
 
@@ -113,3 +114,26 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     model = quality_model.train(docs, load_input(spark, root, "labels").where(~fold(5, 0)))
     scored = quality_model.score(docs.select("doc_id", fold(5, 0).alias("held_out"), "text"), model).drop("text")
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def similar_document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's number of 4-word n-grams and the smallest id that it reaches over similarities of 85 %."""
+    return ngram_join.similar_groups(load_input(spark, root, "documents"), size=4, percent=85)
+
+
+def verified_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """A Merkle manifest of all documents, and whether each proof holds after one in seven documents was changed."""
+    docs = load_input(spark, root, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    changed = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    other = merkle.row_digest([F.col(c) + 1 if c == "n_chars" else F.col(c) for c in fields])
+    leaves = docs.select("doc_id", "lang", merkle.row_digest([F.col(c) for c in fields]).alias("leaf"), F.when(changed, other).alias("changed"))
+    proved = merkle.manifest(leaves, "lang", "doc_id", "leaf")
+    folded = merkle.folded_root(F.coalesce("row.changed", "row.leaf"), F.col("steps"))
+    found = proved.select("row.doc_id", "row.leaf", "subroot", "root", merkle.proof_digest(F.col("steps")).alias("proof_sha256"), folded.alias("folded_root"))
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def strongest_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 strongest phrases of two to four words per language."""
+    return collocations.top_phrases(load_input(spark, root, "documents"))
