@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,15 +40,13 @@ def _type_name(kind: T.DataType) -> str:
 def infer_line_schema(lines: DataFrame) -> dict[str, str]:
     """Every top-level key of the JSON objects in ``line``, case kept, with its merged type.
 
-    One aggregation over all lines. With a line that is not an object there is
+    With a line that is not an object there is
     also a field ``_corrupt_record``.
     """
     # With an exponent, a number such as 2.0 stays a fraction instead of becoming an integer.
     exact = F.regexp_replace("line", r"(\d\.\d+)(?=\s*[,}\]])", "$1e0")
-    value = F.when(FD.is_json_object("line"), F.try_parse_json(exact))
-    merged, others = lines.agg(F.schema_of_variant_agg(value), F.count_if(~FD.is_json_object("line"))).first()
-    ddl = re.sub(r"`(?:[^`]|``)*`|OBJECT<", lambda m: "STRUCT<" if m[0] == "OBJECT<" else m[0], merged)
-    kind = T.DataType.fromDDL(ddl)
+    kind = FD.merged_json_type(lines, F.when(FD.is_json_object("line"), exact))
+    others = lines.where(~FD.is_json_object("line")).head(1)
     found = {f.name: _type_name(f.dataType) for f in kind} if isinstance(kind, T.StructType) else {}
     return found | ({"_corrupt_record": "string"} if others else {})
 

@@ -79,6 +79,30 @@ def test_schema_inference_keeps_case_empty_objects_and_long_integers(spark):
     assert infer_line_schema(spark.createDataFrame([], "line string")) == {}
 
 
+def test_a_line_with_a_repeated_key_keeps_its_keys_in_the_schema(spark):
+    lines = ['{"a": "x", "a": 2, "b": true}', '{"c": 1.5}']
+    assert infer_line_schema(spark.createDataFrame([(x,) for x in lines], "line string")) == {"a": "bigint", "b": "boolean", "c": "double"}
+
+
+def test_file_readers_and_line_scans_agree_on_malformed_lines(spark, workdir):
+    # Made-up feed lines that lenient JSON readers take for records.
+    lines = [
+        '{"ts": 1, "page": "NextSong", "length": "NaN"}', '{"ts": 2, "page": "NextSong", "length": NaN}', '{"ts": 3} trailing',
+        '{"ts": 4} {"ts": 5}', '{"ts": 6, "length": 2}\r', "", '[{"ts": 7}]', '{"ts": 8, "ts": 9}',
+    ]
+    path = "log_data/2018/11/2018-11-01-events.json"
+    os.makedirs(os.path.dirname(os.path.join(workdir, path)))
+    with open(os.path.join(workdir, path), "w", newline="") as fh:
+        fh.write("\n".join(lines))
+    raw = spark.createDataFrame([(path, i, x) for i, x in enumerate(lines, 1)], RAW)
+    scan = FD.scan_log_lines(raw)
+    assert sorted(map(str, FD.read_log_feed(spark, workdir).collect())) == sorted(map(str, scan.drop("path", "line_no", "corrupt").collect()))
+    good = scan.where("corrupt IS NULL").count()
+    assert FD.read_log_feed(spark, workdir, mode="DROPMALFORMED").count() == good < scan.count()
+    with pytest.raises(Exception, match="malformed line"):
+        FD.read_log_feed(spark, workdir, mode="FAILFAST").collect()
+
+
 def test_quarantine_appends_deliveries_and_replaces_a_repeated_one(spark, workdir):
     # Made-up log lines: good, broken and without a time.
     lines = ['{"ts": 5, "page": "Home"}', "{broken", '{"page": "Home"}']
