@@ -137,6 +137,21 @@ def build_songplays(log: DataFrame, songs: DataFrame) -> DataFrame:
     return _with_id(repeated)
 
 
+def added_songplays(old_log: DataFrame, old_songs: DataFrame, new_log: DataFrame, new_songs: DataFrame) -> DataFrame:
+    """What ``build_songplays`` gives over old and new rows together, less what it gives over the old ones.
+
+    Rows are only ever added: new plays match all songs, old plays match new
+    songs, and old plays of old songs gain a copy per new play in their second.
+    ``new_songs`` must not repeat ``old_songs``. The rows have no ids.
+    """
+    both = old_log.select(F.lit(0).alias("new"), "page", "ts").union(new_log.select(F.lit(1).alias("new"), "page", "ts"))
+    per_second = plays(both).groupBy(C.epoch_second("ts").alias("sec")).agg(F.count("*").alias("k"), F.sum("new").alias("k_new"))
+    of_old = match_songs(old_log, old_songs).join(per_second.where("k_new > 0"), "sec").withColumn("copies", F.col("k_new"))
+    others = match_songs(old_log, new_songs).union(match_songs(new_log, old_songs.union(new_songs)))
+    rows = of_old.drop("k").union(others.join(per_second, "sec").withColumn("copies", F.col("k")).drop("k"))
+    return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*FACT_COLUMNS)
+
+
 def build_songplays_keep_unmatched(log: DataFrame, songs: DataFrame) -> DataFrame:
     """Songplays keeping every play once per matching song, or once with NULL song keys."""
     s = songs.select(F.col("title").alias("song"), "song_id", "artist_id").where(F.col("song").isNotNull())

@@ -173,6 +173,30 @@ def first_play_cohorts(log: DataFrame) -> DataFrame:
     )
 
 
+MS_PER_WEEK = 7 * C.MS_PER_DAY
+
+
+def listener_retention_by_level(log: DataFrame) -> DataFrame:
+    """Per level at first play and week since then: the users observed for that whole week, and how many of them played in it.
+
+    A week counts for a user only if the log covers it to its end, so recent
+    users don't look lost. Works on the distinct (user, week) pairs.
+    """
+    plays_of = _with_user(plays(log)).where(F.col("user_id").isNotNull()).select("user_id", "ts", "level")
+    end = log.agg(F.max("ts").alias("end"))
+    first = plays_of.groupBy("user_id").agg(F.min(F.struct("ts", "level")).alias("first"))
+    users = first.crossJoin(F.broadcast(end)).select(  # ``end`` is a single row
+        "user_id", F.col("first.ts").alias("start"), F.col("first.level").alias("level"),
+        C.floor_div(F.col("end") - F.col("first.ts"), MS_PER_WEEK).cast("int").alias("weeks"),
+    )
+    week = C.floor_div(F.col("ts") - F.col("start"), MS_PER_WEEK).cast("int").alias("week")
+    active = plays_of.drop("level").join(users, "user_id").select("user_id", "level", "weeks", week).where("week < weeks").distinct()
+    observed = users.where("weeks > 0").select("level", F.explode(F.expr("sequence(0, weeks - 1)")).alias("week"))
+    retained = active.groupBy("level", "week").agg(F.count("*").alias("retained"))
+    sizes = observed.groupBy("level", "week").agg(F.count("*").alias("users"))
+    return retained.join(sizes, ["level", "week"]).select("level", "week", "users", "retained", (F.col("retained") / F.col("users")).alias("retention"))
+
+
 CANCEL_PAGE = "Cancellation Confirmation"
 
 

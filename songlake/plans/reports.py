@@ -141,6 +141,10 @@ def first_play_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return R.first_play_cohorts(_log(spark, root))
 
 
+def listener_retention_by_level(spark: SparkSession, root: str) -> DataFrame:
+    return R.listener_retention_by_level(_log(spark, root))
+
+
 def churned_users(spark: SparkSession, root: str) -> DataFrame:
     return R.churned_users(_log(spark, root))
 
