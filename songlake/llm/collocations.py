@@ -36,7 +36,8 @@ from songlake.sources.lake import scratch_root
 LONGEST = 4
 SCALE = 2_000_000
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
-CODES_AT_ONCE = 1 << 21
+CODES_AT_ONCE = 1 << 18
+MOST_LANGUAGES = 16
 FIRST_DEPTH, DEEPER = 4, 8
 _TO_POINTS = bytes.maketrans(PIECE_ENDS, b"." * len(PIECE_ENDS))
 
@@ -62,23 +63,33 @@ class _LanguageCodes(WordCodes):
 
 
 def _store_codes(docs: DataFrame, path: str) -> None:
-    """Stores each text as word codes under ``part=texts``, and the words of the codes under ``part=words``."""
+    """Stores each text as word codes (``part`` is texts), and each code with its word (``part`` is words)."""
     names = ["lang", "codes", "word", "part"]
 
     def encode(batches):
         known: dict[str, _LanguageCodes] = {}
         for batch in batches:
-            found = []
-            for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.large_string()).cast(pa.large_binary())):
-                if len(known) > 64 and lang not in known:
+            langs, found, length = [], [], 0
+            for lang, text in zip(batch["lang"], batch["text"].cast(pa.large_string()).cast(pa.large_binary())):
+                lang = lang.as_py()
+                if len(known) >= MOST_LANGUAGES and lang not in known:
                     yield from words(known)
                     known.clear()
-                codes = known.setdefault(lang, _LanguageCodes(lang))
-                found.append(codes.encode(split_words(text.as_py())).view(np.int64))
-            ends = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
-            lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.empty(0, np.int64), *found])))
-            yield pa.RecordBatch.from_arrays([batch["lang"].cast(pa.string()), lists, pa.nulls(len(found), pa.string()), pa.array(["texts"] * len(found))], names)
-            yield from words(known)
+                langs.append(lang)
+                found.append(known.setdefault(lang, _LanguageCodes(lang)).encode(split_words(text.as_py())).view(np.int64))
+                length += len(found[-1])
+                if length >= CODES_AT_ONCE:
+                    yield texts(langs, found)
+                    yield from words(known)
+                    langs, found, length = [], [], 0
+            if found:
+                yield texts(langs, found)
+                yield from words(known)
+
+    def texts(langs, found):
+        ends = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
+        lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(found)))
+        return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), lists, pa.nulls(len(found), pa.string()), pa.array(["texts"] * len(found), pa.string())], names)
 
     def words(known):
         for codes in known.values():
@@ -86,10 +97,10 @@ def _store_codes(docs: DataFrame, path: str) -> None:
                 langs, numbers, texts = zip(*codes.new)
                 codes.new = []
                 one_each = pa.ListArray.from_arrays(pa.array(range(len(numbers) + 1), pa.int32()), pa.array(np.array(numbers, np.uint64).view(np.int64)))
-                yield pa.RecordBatch.from_arrays([pa.array(langs), one_each, pa.array(texts), pa.array(["words"] * len(texts))], names)
+                yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), one_each, pa.array(texts, pa.string()), pa.array(["words"] * len(texts), pa.string())], names)
 
     rows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    rows.mapInArrow(encode, "lang string, codes array<long>, word string, part string").write.partitionBy("part").parquet(path)
+    rows.mapInArrow(encode, "lang string, codes array<long>, word string, part string").write.parquet(path)
 
 
 def _phrase_counts(texts: DataFrame, size: int, least: int, known: np.ndarray | None = None, starts=None, ends=None) -> DataFrame:
@@ -101,15 +112,10 @@ def _phrase_counts(texts: DataFrame, size: int, least: int, known: np.ndarray |
     names = [f"w{i}" for i in range(size)]
 
     def count(batches):
-        held, length = [], 0
         for batch in batches:
-            held.append(batch["codes"].flatten().to_numpy(zero_copy_only=False).view(np.uint64))
-            length += len(held[-1])
-            if length >= CODES_AT_ONCE:
-                yield block(np.concatenate(held))
-                held, length = [], 0
-        if length:
-            yield block(np.concatenate(held))
+            codes = batch["codes"].flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+            for start in range(0, len(codes), CODES_AT_ONCE):
+                yield block(codes[start : start + CODES_AT_ONCE + size - 1])
 
     def block(codes):
         n = max(len(codes) - size + 1, 0)
@@ -198,7 +204,7 @@ def top_phrases(docs: DataFrame, limit: int = 2000, least: int = 30, covered: in
         return spark.read.parquet(f"{folder}/{name}")
 
     _store_codes(docs, f"{folder}/codes")
-    codes = spark.read.schema("lang string, codes array<long>, word string, part string").parquet(f"{folder}/codes")
+    codes = spark.read.parquet(f"{folder}/codes")
     texts, vocabulary = codes.where("part = 'texts'"), codes.where("part = 'words'").select(F.col("codes")[0].alias("code"), "lang", "word")
     totals = texts.groupBy("lang").agg(F.sum(F.size(F.array_remove("codes", F.lit(0)))).alias("n"))
     single = stored(_phrase_counts(texts, 1, least), "words")

@@ -6,16 +6,19 @@ two rows. Only the part that can hold a link is computed:
 
 - Columns are ordered from rare to frequent. Rows with similarity t share a
   column among the first ``n - ceil(t * n) + 1`` of each, so no others are kept.
-- In each column every row is first multiplied with one row, the column's hub.
-  Groups of near copies become components here, at a cost linear in their size.
+- In each column every row is first multiplied with one row, the column's hub:
+  the row with the fewest n-grams of its own, which among edited copies of a text
+  is the text itself. Groups of near copies become components here, at a cost
+  linear in their size.
 - Then rows of different components are multiplied, in blocks of similar set
   size. Their overlap counts add up over the columns, and pairs whose set sizes
   and places rule out the needed overlap are discarded.
 
 The pairs left are compared over their whole sets, so every link is exact.
 
-Frequencies are counted per hashed column in an array of fixed size. They only
-decide the order, so an imprecise count costs time but loses no link.
+Frequencies add up the n-grams that occur more than once among some thousand
+texts, in an array of fixed size. They only decide the order, so an imprecise
+count costs time but loses no link.
 
 Defined results for odd rows: a text that is null, empty or blank has no n-grams
 and links with nothing; one with fewer words than an n-gram is one n-gram of all
@@ -37,6 +40,7 @@ from songlake.llm.words import WordCodes, key_filter, passes, sequence_codes
 from songlake.sources.lake import scratch_root
 
 COUNTERS = 1 << 22
+COUNTED_AT_ONCE = 1 << 20
 
 
 def ngram_set(text: bytes | None, size: int, codes: WordCodes) -> np.ndarray:
@@ -60,59 +64,68 @@ def _least_overlap(size, percent: int):
 
 
 def _store_sets(docs: DataFrame, size: int, path: str) -> None:
-    """Stores each row's set id and size under ``part=sets`` and how often hashed n-grams occur under ``part=counts``."""
+    """Stores each row's set id and size (``part`` is sets), and n-grams met repeatedly with their counts (``part`` is counts)."""
+
+    names = ["doc_id", "set_id", "n_shingles", "part"]
 
     def measure(batches):
-        codes, counts = WordCodes(), np.zeros(COUNTERS, np.int64)
+        codes, held, length = WordCodes(), [], 0
         for batch in batches:
             ids, sizes = [], []
             for ngrams in _sets(batch["text"], size, codes):
-                np.add.at(counts, ngrams & np.uint64(COUNTERS - 1), 1)
                 ids.append(_set_id(ngrams))
                 sizes.append(len(ngrams))
-            empty = pa.nulls(len(ids), pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), empty, pa.array(["sets"] * len(ids))],
-                ["doc_id", "set_id", "n_shingles", "counter", "part"],
-            )
-        used = np.flatnonzero(counts)
-        for start in range(0, len(used), 1 << 16):
-            at = used[start : start + (1 << 16)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.nulls(len(at), ids_type), pa.nulls(len(at), pa.int64()), pa.array(counts[at]), pa.array(at), pa.array(["counts"] * len(at))],
-                ["doc_id", "set_id", "n_shingles", "counter", "part"],
-            )
+                held.append(ngrams)
+                length += len(ngrams)
+                if length >= COUNTED_AT_ONCE:
+                    yield repeated(held)
+                    held, length = [], 0
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(["sets"] * len(ids), pa.string())], names)
+        if held:
+            yield repeated(held)
+
+    def repeated(held):
+        ngrams, counts = np.unique(np.concatenate(held), return_counts=True)
+        often = counts > 1
+        ngrams, counts = ngrams[often].view(np.int64), counts[often]
+        return pa.RecordBatch.from_arrays([pa.nulls(len(counts), ids_type), pa.array(ngrams), pa.array(counts), pa.array(["counts"] * len(counts), pa.string())], names)
 
     from pyspark.sql.pandas.types import to_arrow_type
 
     ids_type = to_arrow_type(docs.schema["doc_id"].dataType)
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", "text").mapInArrow(
-        measure, f"doc_id {kind}, set_id long, n_shingles long, counter long, part string"
+        measure, f"doc_id {kind}, set_id long, n_shingles long, part string"
     )
-    rows.write.partitionBy("part").parquet(path)
+    rows.write.parquet(path)
 
 
 def _frequencies(counts: DataFrame) -> np.ndarray:
     """How frequent the n-grams of each counter are, as a logarithm from 0 to 255."""
     level = F.least(F.floor(4 * F.log2("total")), F.lit(255)).cast("int")
-    found = counts.groupBy("counter").agg(F.sum("n_shingles").alias("total")).select("counter", level.alias("level")).toArrow()
+    counter = F.col("set_id").bitwiseAND(COUNTERS - 1).alias("counter")
+    found = counts.groupBy(counter).agg(F.sum("n_shingles").alias("total")).select("counter", level.alias("level")).toArrow()
     levels = np.zeros(COUNTERS, np.uint8)
     levels[found["counter"].to_numpy()] = found["level"].to_numpy()
     return levels
 
 
 def _entries(docs: DataFrame, size: int, percent: int, levels: np.ndarray) -> DataFrame:
-    """The entries of the incidence matrix that can show a link: column, row, and its place in the row of ``size``."""
+    """The entries of the incidence matrix that can show a link: column, row, and its place in the row of ``size``.
+
+    ``own`` is how many of the row's entries are n-grams not met repeatedly.
+    """
 
     def find(batches):
         codes = WordCodes()
         for batch in batches:
-            found, ids, sizes = [np.empty(0, np.uint64)], [], []
+            found, ids, sizes, own = [np.empty(0, np.uint64)], [], [], []
             for ngrams in _sets(batch["text"], size, codes):
                 if len(ngrams):
-                    order = np.argsort(levels[ngrams & np.uint64(COUNTERS - 1)], kind="stable")
-                    found.append(ngrams[order[: len(ngrams) - _least_overlap(len(ngrams), percent) + 1]])
+                    level = levels[ngrams & np.uint64(COUNTERS - 1)]
+                    first = np.argsort(level, kind="stable")[: len(ngrams) - _least_overlap(len(ngrams), percent) + 1]
+                    found.append(ngrams[first])
+                    own.append(np.count_nonzero(level[first] == 0))
                     ids.append(_set_id(ngrams))
                     sizes.append(len(ngrams))
             lengths = [len(f) for f in found[1:]]
@@ -123,11 +136,12 @@ def _entries(docs: DataFrame, size: int, percent: int, levels: np.ndarray) -> Da
                     pa.array(np.repeat(np.array(ids, np.int64), lengths)),
                     pa.array(np.repeat(np.array(sizes, np.int32), lengths)),
                     pa.array(np.concatenate(places)),
+                    pa.array(np.repeat(np.array(own, np.int32), lengths)),
                 ],
-                ["column", "row", "size", "place"],
+                ["column", "row", "size", "place", "own"],
             )
 
-    return docs.select("text").mapInArrow(find, "column long, row long, size int, place int")
+    return docs.select("text").mapInArrow(find, "column long, row long, size int, place int, own int")
 
 
 def _set_table(docs: DataFrame, size: int) -> DataFrame:
@@ -156,6 +170,15 @@ def _can_link(shared: str, percent: int) -> str:
     return f"{100 + percent}L * ({shared} + {rest}) >= {percent}L * (a_size + b_size)"
 
 
+def _early(percent: int) -> str:
+    """Whether a common column can be the first of two similar rows: enough others must follow it in both.
+
+    All common columns before one that passes pass as well, so counts up to it stay whole.
+    """
+    fits = f"100L * least(a_size, b_size) >= {percent}L * greatest(a_size, b_size)"
+    return f"{fits} AND {100 + percent}L * least(a_size - a_place, b_size - b_place) >= {percent}L * (a_size + b_size)"
+
+
 def _block_products(entries: DataFrame, percent: int) -> DataFrame:
     """Pairs of rows of different components that can be similar, by their overlap in the entries' columns.
 
@@ -168,7 +191,7 @@ def _block_products(entries: DataFrame, percent: int) -> DataFrame:
         "column", F.explode(F.array(block, block + 1)).alias("block"), *[F.col(c).alias(f"b_{c}") for c in ("row", "size", "place", "root")]
     )
     larger = "(a_size > b_size OR a_size = b_size AND a_row > b_row)"
-    met = left.join(right, ["column", "block"]).where(f"a_root <> b_root AND {larger} AND 100L * b_size >= {percent}L * a_size")
+    met = left.join(right, ["column", "block"]).where(f"a_root <> b_root AND {larger} AND {_early(percent)}")
     sums = met.groupBy("a_row", "b_row").agg(
         F.count("*").alias("shared"), *[F.max(c).alias(c) for c in ("a_size", "b_size", "a_place", "b_place")]
     )
@@ -188,8 +211,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         return spark.read.parquet(f"{folder}/{name}")
 
     _store_sets(docs, size, f"{folder}/measured")
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    measured = spark.read.schema(f"doc_id {kind}, set_id long, n_shingles long, counter long, part string").parquet(f"{folder}/measured")
+    measured = spark.read.parquet(f"{folder}/measured")
     sets = measured.where("part = 'sets'").select("doc_id", "set_id", "n_shingles")
     levels = _frequencies(measured.where("part = 'counts'"))
     firsts = stored(sets.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("first_id")), "firsts")
@@ -197,9 +219,12 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     doc_key = F.xxhash64("doc_id")
     first_docs = docs.where(passes(key_filter(firsts.select(F.xxhash64("first_id").alias("key")), "key"), doc_key))
     entries = stored(_entries(first_docs, size, percent, levels), "entries")
-    hub = F.min(F.struct("row", "size", "place")).alias("hub")
-    hubs = entries.groupBy("column").agg(hub, F.max("row").alias("last")).where("hub.row < last").drop("last")
-    shared = stored(entries.join(hubs, "column"), "shared")
+    # Most columns have one entry. They are dropped before the join, but for some that pass the filter by chance.
+    repeated = entries.groupBy("column").agg(F.count("*").alias("n")).where("n > 1")
+    entries = entries.where(passes(key_filter(repeated, "column"), F.col("column")))
+    hub, rows = F.min(F.struct("own", "row", "size", "place")).alias("hub"), (F.min("row") < F.max("row")).alias("rows")
+    hubs = entries.groupBy("column").agg(hub, rows).where("rows").drop("rows")
+    shared = stored(entries.drop("own").join(hubs, "column"), "shared")
 
     def links(pairs: DataFrame, name: str) -> DataFrame:
         pairs = stored(pairs, f"{name}_pairs")
@@ -211,9 +236,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         F.col("hub.row").alias("a"), F.col("row").alias("b"), F.col("hub.size").alias("a_size"), F.col("size").alias("b_size"),
         F.col("hub.place").alias("a_place"), F.col("place").alias("b_place"),
     )
-    in_size = f"100L * least(a_size, b_size) >= {percent}L * greatest(a_size, b_size)"
-    near = met.where(f"{in_size} AND {_can_link('least(a_place, b_place) + 1', percent)}")
-    to_hubs = links(near.select("a", "b").distinct(), "to_hubs")
+    to_hubs = links(met.where(_early(percent)).select("a", "b").distinct(), "to_hubs")
     roots = connected_components(to_hubs, f"{folder}/hub_components")
     rooted = stored(
         shared.drop("hub").join(roots.withColumnRenamed("node", "row"), "row", "left").withColumn("root", F.coalesce("root", "row")), "rooted"

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MOST_WORDS = 1 << 18
+MOST_WORDS = 1 << 17
 LONGEST_REMEMBERED = 64
 FILTER_BITS = 27
 STEP = np.uint64(0x9E3779B97F4A7C15)
