@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 MOST_WORDS = 1 << 17
 LONGEST_REMEMBERED = 64
-FILTER_BITS = 27
+FILTER_BITS = 25
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -45,7 +45,7 @@ def sequence_codes(codes: np.ndarray, size: int) -> np.ndarray:
 
 
 def key_filter(keys: DataFrame, key: str) -> np.ndarray:
-    """A filter over the 64-bit numbers in column ``key``: a bitmap of 16 MB, however many there are.
+    """A filter over the 64-bit numbers in column ``key``: a bitmap of 4 MB, however many there are.
 
     Every key passes ``may_contain``; others pass by chance, more of them the
     more keys there are, so users check what passes.
