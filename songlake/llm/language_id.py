@@ -15,7 +15,6 @@ with score 0, and so is every text when there is nothing to learn from.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,7 +29,6 @@ LONGEST_GRAM = 4
 CHARACTERS_AT_ONCE = 1 << 20
 TEXTS_AT_ONCE = 64
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def gram_presence(text: str) -> np.ndarray:
@@ -101,7 +99,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     @F.arrow_udf("struct<lang_pred: string, score: double>")
     def predicted(texts: pa.Array) -> pa.Array:
         names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
-        found = [i for i, t in enumerate(texts) if model.languages and t.is_valid and LETTER.search(t.as_py())]
+        found = [i for i, t in enumerate(texts) if model.languages and t.is_valid and any(map(str.isalpha, t.as_py()))]
         for start in range(0, len(found), TEXTS_AT_ONCE):
             part = found[start : start + TEXTS_AT_ONCE]
             outputs = model.outputs(np.stack([gram_presence(texts[i].as_py()) for i in part]).astype(np.float32))

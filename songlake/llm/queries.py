@@ -95,9 +95,11 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, root: str) -> DataFrame:
-    """Every string in documents that looks like a secret, and whether it is one."""
+    """Every string in documents that looks like a secret, as a hash with its length, and whether it is one."""
     model = secret_scan.train(secret_scan.example_findings(spark))
-    return secret_scan.scan(load_input(spark, root, "documents"), model).drop("text_key")
+    found = secret_scan.scan(load_input(spark, root, "documents"), model)
+    value = [F.sha2("value", 256).alias("value_sha256"), F.length("value").alias("value_length")]
+    return found.select("doc_id", "path", "place", *value, "probability", "is_secret")
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,7 @@ from songlake.llm import language_id, quality_model, toxicity
 from tests.llm.helpers import documents
 
 SYLLABLES = {"en": "the ing er on wh ea sh ou", "de": "sch ein ung ver ü ß keit ich", "es": "ción ado ñ que ll os rr ó"}
-ODD = [(9001, None), (9002, ""), (9003, "123 ... !!"), (9004, "x"), (9005, "the " * 30000), (None, "the one")]
+ODD = [(9001, None), (9002, ""), (9003, "123 ½ ² ① ... !!"), (9004, "x"), (9005, "the " * 30000), (None, "the one")]
 
 
 def word(rng, lang="en"):
