@@ -7,24 +7,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLICES = 1 << 20
-MOST_CLASSES = 256
 
 
-def even_sample(rows: DataFrame, label: str, size: int) -> tuple[DataFrame, dict]:
+def even_sample(rows: DataFrame, label: str, size: int, most: int | None = None) -> tuple[DataFrame, dict]:
     """About ``size`` rows of each value of ``label``, or all if there are fewer, with the values' row counts.
 
-    A row is drawn by a hash of its ``doc_id``, so the sample is the same
-    however the table is partitioned. Rows without an id or label, and values
-    beyond the ``MOST_CLASSES`` most frequent, are not drawn.
+    With ``most``, values get fewer rows each where they would have more than
+    that together, but eight at least. A row is drawn by a hash of its
+    ``doc_id``, so the sample is the same however the table is partitioned.
+    Rows without an id or label are not drawn.
     """
     rows = rows.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
-    top = rows.groupBy(label).count().orderBy(F.desc("count"), label).limit(MOST_CLASSES)
-    counts = {r[0]: r[1] for r in top.collect()}
-    slice_of = F.pmod(F.xxhash64("doc_id"), F.lit(SLICES))
-    drawn: Column = F.lit(False)
-    for value, count in counts.items():
-        drawn |= (F.col(label) == F.lit(value)) & (slice_of < int(np.ceil(SLICES * min(1.0, size / count))))
-    return rows.where(drawn), counts
+    counts = {r[0]: r[1] for r in rows.groupBy(label).count().orderBy(label).collect()}
+    if not counts:
+        return rows.limit(0), counts
+    if most:
+        size = min(size, max(8, most // len(counts)))
+    shares = [int(np.ceil(SLICES * min(1.0, size / count))) for count in counts.values()]
+    share_of: Column = F.map_from_arrays(F.lit(list(counts)), F.lit(shares))
+    return rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(SLICES)) < share_of[F.col(label)]), counts
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, size: int) -> tuple[DataFrame, dict]:

@@ -9,8 +9,13 @@ ridge regression per language separates it from the rest. As the landmarks'
 n-gram vectors and the regression weights combine to one matrix, scoring is a
 product of a batch of n-gram vectors with that matrix.
 
+Every language with a labelled text is learned. The model takes 256 KB per
+language, and training twice as much again for its landmarks.
+
 Defined results for odd rows: a text that is null or has no letter is ``und``
-with score 0, and so is every text when there is nothing to learn from.
+with score 0, and so is every text when there is nothing to learn from. Between
+equal outputs the first language by name wins. Repeated rows are predicted
+alike. Columns of the input named ``lang_pred`` or ``score`` are replaced.
 """
 
 from __future__ import annotations
@@ -78,19 +83,25 @@ def fit(packed: list[bytes], languages: list[str], landmarks: int, ridge: float)
     return LanguageModel(names, marks.T @ (to_features @ w).astype(np.float32))
 
 
-def train(docs: DataFrame, per_language: int = 400, landmarks: int = 256, ridge: float = 0.1) -> LanguageModel:
-    """Learns from about ``per_language`` texts of each value of ``lang``; each reaches the driver as 8 KB of bits."""
+def train(
+    docs: DataFrame, per_language: int = 400, landmarks: int = 256, ridge: float = 0.1, most_texts: int = 16_384
+) -> LanguageModel:
+    """Learns from about ``per_language`` texts of each value of ``lang``; each reaches the driver as 8 KB of bits.
+
+    Where many languages would have more than ``most_texts`` together, each
+    has fewer, but eight at least. Every language has two landmarks or more.
+    """
 
     @F.arrow_udf("binary")
     def packed(texts: pa.Array) -> pa.Array:
         return pa.array([np.packbits(gram_presence(t.as_py())).tobytes() for t in texts], pa.binary())
 
     known = docs.where(F.col("text").rlike(r"\p{L}"))
-    sample, _ = even_sample(known.select("doc_id", "text", "lang"), "lang", per_language)
+    sample, _ = even_sample(known.select("doc_id", "text", "lang"), "lang", per_language, most_texts)
     rows = sample.select("doc_id", "lang", packed("text").alias("grams")).toArrow().to_pandas().sort_values(["doc_id", "grams"])
     if rows.empty:
         return LanguageModel([], np.zeros((GRAM_SLOTS, 0), np.float32))
-    return fit(rows.grams.tolist(), rows.lang.tolist(), landmarks, ridge)
+    return fit(rows.grams.tolist(), rows.lang.tolist(), max(landmarks, 2 * rows.lang.nunique()), ridge)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -38,6 +38,8 @@ SENTENCE_MARKS = ".!?…。！？"
 # Documents are packed together until they have this many tokens, or one more document.
 RUN_TOKENS = 1 << 19
 WORDS_KEPT = 1_000_000
+# Longer words are tokenized anew each time, so that those remembered take some hundred bytes each at most.
+LONGEST_KEPT = 32
 # A stem and the marks around it that the tokenizer always splits from it.
 SIMPLE = re.compile(r"([.,;:#*$%&|!?]*)([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:#*$%&|!?]*)")
 SIMPLE_CHARACTER = re.compile(r"[.,;:#*$%&|!?A-Za-zÀ-ÖØ-öø-ÿ]")
@@ -46,7 +48,7 @@ PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, seq
 
 
 class WordTokenizer(dict):
-    """Token ids of whole texts, remembering each word's ids as bytes.
+    """Token ids of whole texts, remembering each short word's ids as bytes.
 
     It is for tokenizers that drop white space and never join what it
     separates: the ids of a text are then those of its words in turn. Letters
@@ -69,7 +71,9 @@ class WordTokenizer(dict):
         ids = self.parts.get(text)
         if ids is None:
             found = self.tokenizer.model.tokenize(text.translate(self.spelling)) if text else []
-            ids = self.parts[text] = array("I", [t.id for t in found]).tobytes()
+            ids = array("I", [t.id for t in found]).tobytes()
+            if len(text) <= LONGEST_KEPT:
+                self.parts[text] = ids
         return ids
 
     def __missing__(self, word: str) -> bytes:
@@ -78,7 +82,8 @@ class WordTokenizer(dict):
             ids = self._part(before) + self._part(stem.lower()) + self._part(after)
         else:
             ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        self[word] = ids
+        if len(word) <= LONGEST_KEPT:
+            self[word] = ids
         return ids
 
     def ids(self, text: str) -> np.ndarray:

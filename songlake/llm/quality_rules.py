@@ -7,11 +7,13 @@ exceeds a limit is rejected, be it symbols, tables, lists of names or noise;
 texts too short for a stable histogram are exempt.
 
 Everything is a DataFrame expression over the row's own text. Nothing is
-shuffled but one row of sums per language and task.
+shuffled but one row of sums per language and task. Every language of the
+corpus has a reference, however many there are and however few texts they have.
 
 Words are runs of characters other than ASCII white space. Defined results
 for odd rows: a null text has no words, so it fails the base rule; without a
 document of a known language there is no reference and no distance to exceed.
+Repeated rows are judged alike, and extra columns, whatever their names, are kept.
 """
 
 from __future__ import annotations
@@ -34,7 +36,8 @@ COMMON_WORDS = (
     "the of and to in that for it is was with be der die und den von das mit zu ist ein "
     "la le et les des en un une que est pour dans el los de del se las por con y no"
 ).split()
-MOST_LANGUAGES = 64
+# Marks that may stand around a common word.
+WORD_MARKS = ".,;:!?'\"()[]-"
 
 
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -100,13 +103,14 @@ def character_counts(text: Column) -> Column:
 
 
 def common_word_counts(words: Column) -> Column:
-    """Occurrences of each common word, in lower case and without marks, and then of all other words."""
+    """Occurrences of each common word, whatever its capitals and the marks around it, and then of all other words."""
 
     def count(found: Column) -> Column:
         each = F.transform(F.lit(COMMON_WORDS), lambda w: F.size(found) - F.size(F.array_remove(found, w)))
         return F.concat(each, F.array(F.size(words) - F.size(found)))
 
-    return bound(F.filter(words, lambda w: w.isin(*COMMON_WORDS)), count)
+    plain = F.transform(words, lambda w: F.lower(F.btrim(w, F.lit(WORD_MARKS))))
+    return bound(F.filter(plain, lambda w: w.isin(*COMMON_WORDS)), count)
 
 
 def measures(text: Column) -> Column:
@@ -141,17 +145,16 @@ def distance(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(divergence / 2, F.lit(0.0)))
 
 
-def language_references(measured: DataFrame, least_words: int) -> list[tuple[list[float], list[float]]]:
-    """Mean histograms of the texts of each language; the ``MOST_LANGUAGES`` languages with most texts.
+def language_references(measured: DataFrame, least_words: int) -> Column:
+    """Mean histograms of the texts of every language, as an array that a query computes once.
 
-    ``measured`` has ``lang`` and ``measures``.
+    ``measured`` has ``lang`` and ``measures``. The array has half a kilobyte per language.
     """
     known = measured.where(F.col("lang").isNotNull() & (F.col("measures.n_words") >= least_words))
     sizes = {"characters": len(CHARACTER_CLASSES) + 1, "words": len(COMMON_WORDS) + 1}
     own = known.select("lang", *[shares(F.col(f"measures.{name}")).alias(name) for name in sizes])
     means = [F.array(*[F.avg(F.col(name)[i]) for i in range(size)]).alias(name) for name, size in sizes.items()]
-    rows = own.groupBy("lang").agg(F.count("*").alias("texts"), *means)
-    return [(r.characters, r.words) for r in rows.orderBy(F.desc("texts"), "lang").limit(MOST_LANGUAGES).collect()]
+    return own.groupBy("lang").agg(*means).agg(F.collect_list(F.struct(*sizes))).scalar()
 
 
 def judge(
@@ -170,15 +173,14 @@ def judge(
     references = language_references(measured.select("lang", "measures"), least_words)
     m = F.col("measures")
 
-    def nearest(name: str, which: int) -> Column:
-        if not references:
-            return F.lit(None).cast("double")
-        closest = bound(shares(m[name]), lambda p: F.array_min(F.array(*[distance(p, F.lit(r[which])) for r in references])))
+    def nearest(name: str) -> Column:
+        both = F.struct(shares(m[name]).alias("own"), F.col("known").alias("known"))
+        closest = bound(both, lambda x: F.array_min(F.transform(x.known[name], lambda known: distance(x.own, known))))
         return F.when(m.n_words >= least_words, closest)
 
     base = (m.n_words < 20) | (100 * m.n_repeat_words > 30 * m.n_words)
-    found = measured.select(
-        "row", "measures", base.alias("base"), nearest("characters", 0).alias("c"), nearest("words", 1).alias("w")
+    found = measured.select("row", "measures", references.alias("known")).select(
+        "row", "measures", base.alias("base"), nearest("characters").alias("c"), nearest("words").alias("w")
     )
     unlike = F.coalesce((F.col("c") > character_limit) | (F.col("w") > word_limit), F.lit(False))
     counts = [m[name].alias(name) for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]

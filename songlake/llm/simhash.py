@@ -14,8 +14,9 @@ always meet at a home anchor, where their whole distance is checked.
 
 Defined results for odd rows: a null, empty or blank text has fingerprint
 zero, which is linked like any other; a null ``doc_id`` never names a group
-unless all its documents lack an id; repeated ids are one document in
-``one_per_group``. Extra columns of the input are ignored.
+unless all its documents lack an id; of a group whose rows repeat an id or have
+none, ``one_per_group`` keeps one row all the same. Extra columns of the input
+are ignored by ``near_duplicates`` and kept by ``one_per_group``.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from songlake.llm.components import connected_components
@@ -127,11 +128,16 @@ def close_pairs(prints: DataFrame, max_distance: int) -> DataFrame:
     return homes.join(copies.hint("merge"), "anchor").where(close).select("a", "b")
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -> DataFrame:
-    """Each row's ``doc_id``, ``fp`` and ``component_id``, the smallest id in its group."""
+def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2, row_key: Column | None = None) -> DataFrame:
+    """Each row's ``doc_id``, ``row_key``, ``fp``, ``root`` and ``component_id``.
+
+    ``root`` is a fingerprint that names the row's group, and ``component_id``
+    the smallest id in it. ``row_key`` is null unless given.
+    """
     spark = docs.sparkSession
     folder = scratch_root(spark, "simhash")
-    docs.select("doc_id", fingerprint_column(F.col("text"), shingle).alias("fp")).write.parquet(f"{folder}/prints")
+    key = (F.lit(None).cast("long") if row_key is None else row_key).alias("row_key")
+    docs.select("doc_id", key, fingerprint_column(F.col("text"), shingle).alias("fp")).write.parquet(f"{folder}/prints")
     prints = spark.read.parquet(f"{folder}/prints")
     prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")).write.parquet(f"{folder}/distinct")
     distinct = spark.read.parquet(f"{folder}/distinct")
@@ -141,12 +147,26 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2) ->
         "fp", "first_id", F.coalesce("root", "fp").alias("root")
     )
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = rooted.join(smallest, "root").select("fp", "component_id")
-    return prints.join(groups, "fp").select("doc_id", "fp", "component_id")
+    groups = rooted.join(smallest, "root").select("fp", "root", "component_id")
+    return prints.join(groups, "fp").select("doc_id", "row_key", "fp", "root", "component_id")
 
 
 def one_per_group(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -> DataFrame:
-    """The rows of ``docs`` whose document has the smallest id of its group; rows without an id stay."""
-    kept = near_duplicates(docs, shingle, max_distance).select(F.col("component_id").alias("doc_id")).distinct()
-    known = docs.join(kept, "doc_id", "left_semi")
-    return known.unionByName(docs.where(F.col("doc_id").isNull())).select(*docs.columns)
+    """One row of ``docs`` per group: the one with the smallest id.
+
+    Among rows that share that id, or in a group without ids, the smallest
+    hash of the whole row decides.
+    """
+    spark, folder = docs.sparkSession, scratch_root(docs.sparkSession, "one_per_group")
+    row_key = F.xxhash64(*[docs[c] for c in docs.columns])
+    rows = near_duplicates(docs, shingle, max_distance, row_key).groupBy("root", "doc_id", "row_key").agg(F.count("*").alias("copies"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key", "copies")).alias("first")
+    rows.groupBy("root").agg(first).select("first.*").write.parquet(f"{folder}/kept")
+    kept = spark.read.parquet(f"{folder}/kept")
+
+    def chosen(keys: DataFrame) -> DataFrame:
+        return docs.join(keys, docs["doc_id"].eqNullSafe(keys["doc_id"]) & (row_key == keys["row_key"]), "left_semi")
+
+    repeated = kept.where("copies > 1")
+    # Only rows that are equal in every column have the same id and hash.
+    return chosen(kept.where("copies = 1")).union(chosen(repeated).distinct()) if repeated.head(1) else chosen(kept)

@@ -71,3 +71,15 @@ def test_toxicity_reads_long_runs_of_letters_to_the_end():
     gains = toxicity.WindowGains(toxicity.WORD_START + b"ordinary", toxicity.WORD_START + b"blorgheadsnarvling")
     run = "".join(random.Random(1).choices("abcdefghijklmnopqrstuvwxyz", k=500))
     assert gains.counts(run)[2] == 0 and gains.counts(run + "blorgheadsnarvling")[2] > 0
+
+
+def test_every_one_of_300_languages_is_learned(spark):
+    """Made-up languages of a few words each."""
+    rng, rows = random.Random(6), []
+    for lang in range(300):
+        words = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(6)) for _ in range(12)]
+        rows += [(len(rows) + i, " ".join(rng.choices(words, k=30)), f"l{lang:03}", "web") for i in range(5)]
+    docs = documents(spark, rows)
+    model = language_id.train(docs.where("doc_id % 5 > 0"))
+    found = language_id.identify(docs.where("doc_id % 5 = 0"), model).collect()
+    assert len(model.languages) == 300 and sum(r.lang == r.lang_pred for r in found) > 290

@@ -56,3 +56,21 @@ def test_distance_is_zero_for_equal_and_one_for_disjoint(spark):
     p, q = F.lit([0.5, 0.5, 0.0]), F.lit([0.0, 0.0, 1.0])
     row = spark.range(1).select(quality_rules.distance(p, p).alias("same"), quality_rules.distance(p, q).alias("apart")).first()
     assert row.same == 0 and abs(row.apart - 1) < 1e-9
+
+
+def test_every_one_of_300_languages_has_a_reference(spark):
+    """Made-up languages, each with its own share of capitals, digits and letters beyond a-z."""
+    rng = random.Random(5)
+    rows = []
+    for lang in range(300):
+        kinds = rng.choices(["abc", "ABC", "àéî", "ÀÉÎ", "123", "日本語"], k=2)
+        words = ["".join(rng.choice(rng.choice(kinds)) for _ in range(5)) for _ in range(80)]
+        rows.append((lang, " ".join(words), f"l{lang:03}", "web"))
+    found = quality_rules.judge(documents(spark, rows), ["doc_id"]).select("row.doc_id", "verdict.*").collect()
+    assert len(found) == 300 and all(r.kept and r.character_distance < 1e-6 for r in found)
+
+
+def test_common_words_count_with_capitals_and_marks(spark):
+    F, words = quality_rules.F, quality_rules.COMMON_WORDS
+    counts = spark.range(1).select(quality_rules.common_word_counts(F.split(F.lit('The of, "AND." other the-end'), " "))).first()[0]
+    assert {w: n for w, n in zip([*words, None], counts) if n} == {"the": 1, "of": 1, "and": 1, None: 2}

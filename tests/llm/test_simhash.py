@@ -61,7 +61,9 @@ def test_one_row_of_each_group_stays_and_odd_rows_are_defined(spark):
     kept = simhash.one_per_group(docs)
     assert kept.columns == docs.columns
     ids = sorted((r.doc_id or 0) for r in kept.collect())
-    assert ids == [0, 0, 1, 1, 7]
+    assert ids == [0, 1, 7]
+    unnamed = docs.withColumn("doc_id", simhash.F.lit(None).cast("long")).withColumn("n", simhash.F.monotonically_increasing_id())
+    assert sorted(r.text or "" for r in simhash.one_per_group(unnamed).collect()) == ["", "a b c d", "x y z w"]
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
