@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from songlake.functions import columns as C
 from songlake.operators.dimensions import plays
-from songlake.sources.lake import checkpoint_dir
 
 
 def approx_distinct_listeners(log: DataFrame, lg_k: int = 12) -> DataFrame:
@@ -46,48 +46,16 @@ def approx_session_length_quantiles(
     ).select(F.col("z.quantile").alias("quantile"), F.col("z.events").cast("double").alias("events"))
 
 
-SUMMARY = T.StructType(
-    [T.StructField("song", T.StringType()), T.StructField("count", T.LongType()), T.StructField("total", T.LongType())]
-)
-
-
-def _misra_gries(capacity: int):
-    """Per-partition Misra-Gries summary with at most ``capacity`` counters (a closure for the workers)."""
-
-    def summarize(batches):
-        import pandas as pd
-
-        counters: dict = {}
-        total = 0
-        for pdf in batches:
-            total += len(pdf)
-            for song, n in pdf["song"].value_counts(sort=False).items():
-                counters[song] = counters.get(song, 0) + int(n)
-            if len(counters) > capacity:
-                cut = sorted(counters.values(), reverse=True)[capacity]
-                counters = {k: v - cut for k, v in counters.items() if v > cut}
-        rows = [(k, v, 0) for k, v in counters.items()] + [(None, 0, total)]
-        yield pd.DataFrame(rows, columns=["song", "count", "total"])
-
-    return summarize
-
-
 def approx_heavy_songs(log: DataFrame, share: float = 0.01, error: float = 0.0025) -> DataFrame:
     """Titles with at least ``share`` of plays, found in one pass with bounded memory per task.
 
-    Each partition keeps a Misra-Gries summary of ``1/error`` counters, which
-    undercounts a title by at most ``error`` times its partition's plays; the
-    summaries are summed per title, so the estimate is within ``error`` of all
-    plays N. Reporting estimates of at least ``(share - error) * N`` keeps every
-    title with ``share`` of plays and none below ``share - 2 * error``.
+    Spark's frequent-items sketch is off by at most 3.5 times all plays over
+    its size, which is chosen to keep that within ``error``. Reporting estimates
+    of at least ``(share - error)`` of all plays keeps every title with
+    ``share`` of them and none below ``share - 2 * error``.
     """
-    capacity = int(1 / error)
-    p = plays(log).where(F.col("song").isNotNull()).select("song")
-    summaries = p.mapInPandas(_misra_gries(capacity), SUMMARY)
-    checkpoint_dir(log.sparkSession)
-    # The merged summary is stored, as both the total and the result are read from it.
-    merged = summaries.groupBy("song").agg(F.sum("count").alias("est"), F.sum("total").alias("total")).checkpoint()
-    n = merged.where(F.col("song").isNull()).select("total").first()
-    total = int(n[0]) if n and n[0] is not None else 0
-    heavy = merged.where(F.col("song").isNotNull() & (F.col("est") >= F.lit((share - error) * total)))
-    return heavy.select("song", F.col("est").cast("double").alias("est_plays"))
+    tracked, most = math.ceil(4 / error), math.ceil(1 / (share - 2 * error))
+    p = plays(log).where(F.col("song").isNotNull())
+    found = p.agg(F.count("*").alias("total"), F.expr(f"approx_top_k(song, {most}, {tracked})").alias("top"))
+    heavy = found.select("total", F.explode("top").alias("t")).where(F.col("t.count") >= (share - error) * F.col("total"))
+    return heavy.select(F.col("t.item").alias("song"), F.col("t.count").cast("double").alias("est_plays"))

@@ -314,3 +314,63 @@ def session_funnel_by_platform(log: DataFrame) -> DataFrame:
         (F.col("rated_sessions") / F.col("sessions")).alias("rated_share"),
         (F.col("upgrade_sessions") / F.col("sessions")).alias("upgrade_share"),
     )
+
+
+def peak_concurrent_plays(log: DataFrame) -> DataFrame:
+    """Per UTC hour with a starting play: plays started, the most going on at once, and the first ms of that.
+
+    A play goes on for its ``length``. Starts and ends are added up per
+    millisecond, so an hour has at most 3.6 million rows to run through however
+    many plays it has. What earlier hours leave going on is a running total over
+    one row per hour.
+    """
+    hour_ms = 3_600_000
+    ms = F.floor(F.col("length") * 1000)
+    lasting = plays(log).where((F.col("length") > 0) & (F.col("length") < float("inf"))).dropDuplicates()
+    changes = lasting.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("ts").alias("ms"), F.lit(1).alias("change"), F.lit(1).alias("started")),
+                F.struct((F.col("ts") + ms).alias("ms"), F.lit(-1).alias("change"), F.lit(0).alias("started")),
+            )
+        ).alias("c")
+    ).select("c.*")
+    per_ms = changes.groupBy("ms").agg(F.sum("change").alias("change"), F.sum("started").alias("started"))
+    per_ms = per_ms.withColumn("hour", C.floor_div("ms", hour_ms))
+    totals = per_ms.groupBy("hour").agg(F.sum("change").alias("net"), F.sum("started").alias("plays_started"))
+    before = F.sum("net").over(Window.orderBy("hour")) - F.col("net")
+    # An hour opens with the plays that are still going on.
+    opening = totals.select("hour", "plays_started", before.alias("change")).where("plays_started > 0")
+    steps = per_ms.select("hour", "ms", "change").union(opening.select("hour", F.col("hour") * hour_ms, "change"))
+    steps = steps.groupBy("hour", "ms").agg(F.sum("change").alias("change"))
+    going = steps.withColumn("going", F.sum("change").over(Window.partitionBy("hour").orderBy("ms")))
+    peaks = going.groupBy("hour").agg(F.max(F.struct("going", (-F.col("ms")).alias("ms"))).alias("peak"))
+    return peaks.join(opening.select("hour", "plays_started"), "hour").select(
+        F.timestamp_millis(F.col("hour") * hour_ms).alias("hour"), "plays_started",
+        F.col("peak.going").alias("peak_plays"), (-F.col("peak.ms")).alias("peak_ts"),
+    )
+
+
+def artist_payout_shares(log: DataFrame, song_records: DataFrame) -> DataFrame:
+    """Monthly royalty statement: each paying listener's month is one unit, divided over the artists they played.
+
+    A listener's plays in a month weigh the same, and a play's part is divided
+    over the catalogue artists that match its title, artist name and duration,
+    or goes to the NULL artist. Plays are added up per listener and song before
+    they are matched, so neither a busy listener nor a hit song is a hot key.
+    """
+    rows = _with_user(plays(log).where(F.col("level") == "paid").dropDuplicates()).where(F.col("user_id").isNotNull())
+    song = ["song", "artist", "length"]
+    heard = rows.groupBy(C.year_month("ts").alias("month"), "user_id", *song).agg(F.count("*").alias("n"))
+    months = heard.groupBy("month", "user_id").agg(F.sum("n").alias("month_plays"))
+    known = song_records.groupBy(F.col("title").alias("song"), F.col("artist_name").alias("artist"), F.col("duration").alias("length"))
+    artists = known.agg(F.collect_set("artist_id").alias("artist_ids"))
+    parts = heard.join(months, ["month", "user_id"]).join(artists, song, "left")
+    divided = parts.select(
+        "month", "user_id", "n", (F.col("n") / F.col("month_plays") / F.greatest(F.size("artist_ids"), F.lit(1))).alias("part"),
+        F.explode_outer("artist_ids").alias("artist_id"),
+    )
+    per_user = divided.groupBy("month", "artist_id", "user_id").agg(F.sum("n").alias("plays"), F.sum("part").alias("units"))
+    return per_user.groupBy("month", "artist_id").agg(
+        F.sum("plays").alias("plays"), F.count("*").alias("listeners"), F.sum("units").alias("units")
+    )

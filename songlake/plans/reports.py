@@ -255,3 +255,13 @@ def artist_weekly_plays(spark: SparkSession, root: str) -> DataFrame:
 def session_funnel_by_platform(spark: SparkSession, root: str) -> DataFrame:
     """Share of known-user app sessions reaching a play, a rating and an upgrade page, per platform."""
     return R.session_funnel_by_platform(_log(spark, root))
+
+
+def peak_concurrent_plays(spark: SparkSession, root: str) -> DataFrame:
+    """The most plays going on at once in each hour, for capacity planning."""
+    return R.peak_concurrent_plays(_log(spark, root))
+
+
+def artist_payout_shares(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly royalty shares per artist, one unit per paying listener."""
+    return R.artist_payout_shares(_log(spark, root), _songs(spark, root))
