@@ -14,7 +14,10 @@ two rows. Only the part that can hold a link is computed:
   size. Their overlap counts add up over the columns, and pairs whose set sizes
   and places rule out the needed overlap are discarded.
 
-The pairs left are compared over their whole sets, so every link is exact.
+For the pairs left, each set's parities are compared first: whether an odd number
+of its n-grams falls into each of 2048 bins. Two sets differ in at least as many
+n-grams as their parities differ in bins, which rules out most pairs. The others
+are compared over their whole sets, so every link is exact.
 
 Frequencies add up the n-grams that occur more than once among some thousand
 texts, in an array of fixed size. They only decide the order, so an imprecise
@@ -41,6 +44,7 @@ from songlake.sources.lake import scratch_root
 
 COUNTERS = 1 << 22
 COUNTED_AT_ONCE = 1 << 20
+PARITY_BITS = 11
 
 
 def ngram_set(text: bytes | None, size: int, codes: WordCodes) -> np.ndarray:
@@ -58,29 +62,37 @@ def _set_id(ngrams: np.ndarray) -> int | None:
     return xxhash.xxh64_intdigest(ngrams.tobytes()) - (1 << 63) if len(ngrams) else None
 
 
+def _parities(ngrams: np.ndarray) -> np.ndarray:
+    """One bit per bin: whether an odd number of the n-grams falls into it."""
+    bins = np.bincount((ngrams >> np.uint64(64 - PARITY_BITS)).view(np.int64), minlength=1 << PARITY_BITS)
+    return np.packbits((bins & 1).astype(np.uint8)).view(np.int64)
+
+
 def _least_overlap(size, percent: int):
     """The overlap that a set needs at least to reach the similarity with any other."""
     return -(-percent * size // 100)
 
 
 def _store_sets(docs: DataFrame, size: int, path: str) -> None:
-    """Stores each row's set id and size (``part`` is sets), and n-grams met repeatedly with their counts (``part`` is counts)."""
+    """Stores each row's set id, size and parities (``part`` is sets), and n-grams met repeatedly with their counts (``part`` is counts)."""
 
-    names = ["doc_id", "set_id", "n_shingles", "part"]
+    names = ["doc_id", "set_id", "n_shingles", "parities", "part"]
+    bits = pa.list_(pa.int64())
 
     def measure(batches):
         codes, held, length = WordCodes(), [], 0
         for batch in batches:
-            ids, sizes = [], []
+            ids, sizes, parities = [], [], []
             for ngrams in _sets(batch["text"], size, codes):
                 ids.append(_set_id(ngrams))
                 sizes.append(len(ngrams))
+                parities.append(_parities(ngrams))
                 held.append(ngrams)
                 length += len(ngrams)
                 if length >= COUNTED_AT_ONCE:
                     yield repeated(held)
                     held, length = [], 0
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(["sets"] * len(ids), pa.string())], names)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(parities, bits), pa.array(["sets"] * len(ids), pa.string())], names)
         if held:
             yield repeated(held)
 
@@ -88,14 +100,14 @@ def _store_sets(docs: DataFrame, size: int, path: str) -> None:
         ngrams, counts = np.unique(np.concatenate(held), return_counts=True)
         often = counts > 1
         ngrams, counts = ngrams[often].view(np.int64), counts[often]
-        return pa.RecordBatch.from_arrays([pa.nulls(len(counts), ids_type), pa.array(ngrams), pa.array(counts), pa.array(["counts"] * len(counts), pa.string())], names)
+        return pa.RecordBatch.from_arrays([pa.nulls(len(counts), ids_type), pa.array(ngrams), pa.array(counts), pa.nulls(len(counts), bits), pa.array(["counts"] * len(counts), pa.string())], names)
 
     from pyspark.sql.pandas.types import to_arrow_type
 
     ids_type = to_arrow_type(docs.schema["doc_id"].dataType)
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", "text").mapInArrow(
-        measure, f"doc_id {kind}, set_id long, n_shingles long, part string"
+        measure, f"doc_id {kind}, set_id long, n_shingles long, parities array<long>, part string"
     )
     rows.write.parquet(path)
 
@@ -156,6 +168,16 @@ def _set_table(docs: DataFrame, size: int) -> DataFrame:
     return docs.select(sets("text").alias("set")).select("set.*")
 
 
+def _not_ruled_out(pairs: DataFrame, measured: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets can be similar enough by their sizes and parities."""
+    needed = key_filter(pairs.select(F.explode(F.array("a", "b")).alias("set_id")), "set_id")
+    known = measured.where("set_id IS NOT NULL").where(passes(needed, F.coalesce("set_id", F.lit(0))))
+    known = known.groupBy("set_id").agg(F.any_value("parities"), F.any_value("n_shingles"))
+    both = pairs.join(known.toDF("a", "a_bits", "a_size"), "a").join(known.toDF("b", "b_bits", "b_size"), "b")
+    differing = "aggregate(zip_with(a_bits, b_bits, (x, y) -> bit_count(x ^ y)), 0L, (n, bits) -> n + bits)"
+    return both.where(f"{100 + percent} * {differing} <= {100 - percent} * (a_size + b_size)").select("a", "b")
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
     both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
@@ -227,7 +249,8 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     shared = stored(entries.drop("own").join(hubs, "column"), "shared")
 
     def links(pairs: DataFrame, name: str) -> DataFrame:
-        pairs = stored(pairs, f"{name}_pairs")
+        candidates = stored(pairs, f"{name}_candidates")
+        pairs = stored(_not_ruled_out(candidates, measured.where("part = 'sets'"), percent), f"{name}_pairs")
         rows = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
         needed = key_filter(firsts.join(rows, "set_id").select(F.xxhash64("first_id").alias("key")), "key")
         return stored(_linked(pairs, stored(_set_table(docs.where(passes(needed, doc_key)), size), f"{name}_sets"), percent), name)
