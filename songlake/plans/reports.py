@@ -265,3 +265,15 @@ def peak_concurrent_plays(spark: SparkSession, root: str) -> DataFrame:
 def artist_payout_shares(spark: SparkSession, root: str) -> DataFrame:
     """Monthly royalty shares per artist, one unit per paying listener."""
     return R.artist_payout_shares(_log(spark, root), _songs(spark, root))
+
+
+def title_match_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue songs that misspelt played titles may mean."""
+    return Q.title_match_suggestions(_log(spark, root), _songs(spark, root))
+
+
+def churn_training_table(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly features of every active user, with whether they cancel in the four weeks after."""
+    from songlake.operators import learning as ML
+
+    return ML.churn_training_table(_log(spark, root))
