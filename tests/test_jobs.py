@@ -109,3 +109,22 @@ def test_merge_rewrites_only_touched_buckets(spark, workdir):
     assert not any(k in after for k in before if k not in kept)
     stored = {r.id: r.version for r in spark.read.parquet(path).collect()}
     assert stored == {**{i: int(i == 7) for i in range(200)}, 1000: 1}
+
+
+def _busy_second(spark):
+    """A made-up log of 60 plays in one second of a title that 50 songs share."""
+    log = spark.range(60).selectExpr(
+        "1543622400000L + id AS ts", "'7' AS userId", "id AS sessionId", "id AS itemInSession", "'NextSong' AS page", "'free' AS level",
+        "concat('T', id % 1) AS song", "'A' AS artist", "1.5D AS length", "'Here, XX' AS location", "'agent' AS userAgent",
+    )
+    songs = spark.range(50).selectExpr("concat('S', id) AS song_id", "concat('T', id % 1) AS title", "concat('A', id) AS artist_id", "0L AS year", "1.5D AS duration")
+    return log, songs
+
+
+def test_songplays_counts_a_second_before_matching_titles(spark, capsys):
+    log, songs = _busy_second(spark)
+    fact = D.build_songplays(log, songs)
+    fact.explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join [" in line]
+    assert "[song#" in joins[0] and "[sec#" in joins[1]  # the outermost join is the one that multiplies the plays
+    assert fact.count() == 60 * 60 * 50
