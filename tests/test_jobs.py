@@ -128,3 +128,12 @@ def test_songplays_counts_a_second_before_matching_titles(spark, capsys):
     joins = [line for line in capsys.readouterr().out.splitlines() if "Join [" in line]
     assert "[song#" in joins[0] and "[sec#" in joins[1]  # the outermost join is the one that multiplies the plays
     assert fact.count() == 60 * 60 * 50
+
+
+def test_stored_songplays_take_little_more_room_than_their_plays(spark, workdir):
+    from songlake.sources.lake import write_table
+
+    write_table(D.build_songplays(*_busy_second(spark)), workdir, "songplays")
+    stored = read_table(spark, workdir, "songplays")
+    assert stored.count() == stored.select("songplay_id").distinct().count() == 60 * 60 * 50
+    assert sum(os.path.getsize(f.removeprefix("file://")) for f in stored.inputFiles()) < 150_000
