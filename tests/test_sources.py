@@ -3,6 +3,7 @@
 import io
 import os
 import zipfile
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -13,6 +14,7 @@ from songlake.schemas import SONGS
 from songlake.sources import archives as A
 from songlake.sources import feeds as FD
 from songlake.sources.lake import read_table, write_table
+from tests.compare import bag
 
 RAW = "path string, line_no int, line string"
 
@@ -171,6 +173,21 @@ def test_partition_values_keep_declared_types(spark, workdir):
     assert read_table(spark, workdir, "songs").count() == 0
 
 
+def test_many_folders_are_written_and_read_without_partition_discovery(spark, workdir):
+    ids = ["A+ B%2F/ü:=", "é", "..", "a\nb", "x'\"#*?{[]}^\\", "%", "007"]  # made up to need escaping
+    rows = [(f"S{i}", "T", a, y, 1.5) for i, a in enumerate(ids) for y in (None, 0, 1999)] + [("S0", "U", ids[0], 0, 2.5)]
+    df = spark.createDataFrame(rows, SONGS)
+    write_table(df, workdir, "songs")
+    names = SONGS.fieldNames()
+    stored = read_table(spark, workdir, "songs")
+    assert bag(stored.select(*names).collect()) == bag(df.collect())
+    assert bag(spark.read.schema(SONGS).parquet(f"{workdir}/songs").select(*names).collect()) == bag(df.collect())
+    assert len(list(Path(workdir, "songs").glob("year=*/artist_id=*/*.parquet"))) == 3 * len(ids)
+    write_table(df.where("title = 'U'"), workdir, "songs", replace="partitions")
+    assert read_table(spark, workdir, "songs").where("year = 0 AND duration = 2.5").count() == 1
+    assert read_table(spark, workdir, "songs").count() == len(rows) - 1
+
+
 def test_whole_table_and_partition_replacement(spark, workdir):
     schema = "start_time string, hour int, day int, week int, month int, year int, weekday int"
     three = [("a", 0, 1, 1, 1, 2019, 1), ("b", 0, 1, 1, 2, 2019, 1), ("c", 0, 1, 1, 3, 2019, 1)]
