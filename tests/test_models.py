@@ -158,3 +158,40 @@ def test_listener_clusters_are_separated(spark):
     scored = scaled.join(clusters, "user_id")
     silhouette = ClusteringEvaluator(featuresCol="features", predictionCol="cluster").evaluate(scored)
     assert silhouette > 0.1, silhouette
+
+
+def test_best_unheard_items_match_all_scores(spark):
+    from songlake.operators.learning import best_unheard
+
+    rng = np.random.default_rng(3)
+    x, y = rng.normal(size=(30, 4)).astype("float32"), rng.normal(size=(500, 4)).astype("float32")
+    frames = [
+        spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(m)], "id int, features array<float>") for m in (x, y)
+    ]
+    heard = {(u, i) for u in range(30) for i in range(500) if (u * i) % 3 == 1} | {(7, i) for i in range(497)}
+    pairs = spark.createDataFrame(sorted(heard), "user_id int, item int")
+    got = {}
+    for r in best_unheard(*frames, pairs, 5, together=170).collect():
+        got.setdefault(r.user_id, set()).add(r.item)
+    for u, scores in enumerate(x @ y.T):
+        unheard = [i for i in np.argsort(-scores) if (u, i) not in heard]
+        assert got[u] == set(unheard[:5])
+
+
+def test_songs_of_one_title_are_recommended_together(spark):
+    from songlake.operators.learning import recommend_songs, songs_alike
+
+    songs = spark.createDataFrame(
+        [(f"S{t}{n}", f"title {t}") for t in range(6) for n in range(3)] + [("S00", "title 1"), (None, "title 1"), ("S9", None)],
+        "song_id string, title string",
+    )
+    groups = {r.song_id: (r.like, r.nth) for r in songs_alike(songs, 2).collect()}
+    assert groups["S00"] == ("S00", 1) and groups["S01"] == ("S01", 1) and groups["S02"] == ("S01", 2)
+    assert groups["S10"] == ("S10", 1) and groups["S11"] == ("S10", 2) and "S12" not in groups and "S9" not in groups
+    log = spark.createDataFrame(
+        [(str(u), f"title {t}", "NextSong") for u in range(1, 7) for t in range(6) if t != u % 6], "userId string, song string, page string"
+    )
+    got = {}
+    for r in recommend_songs(log, songs, k=3, rank=2, max_iter=2).collect():
+        got.setdefault(r.user_id, {})[r.rank] = r.song_id
+    assert got[2] == {1: "S20", 2: "S21", 3: "S22"}
