@@ -5,10 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest rank vector (one int id and one double per node) that is broadcast;
-# beyond it each iteration joins by shuffle instead.
-BROADCAST_NODES = 4_000_000
-
 
 def stationary_rank(
     edges: DataFrame,
@@ -25,11 +21,10 @@ def stationary_rank(
     iteration; x is normalised once at the end.
 
     Nodes get dense int ids, and x is kept sparse: a node without in-links
-    holds (1 - d)/N implicitly. Each iteration is one map-side join of the
-    cached, source-partitioned links with x (broadcast when the node count,
-    known exactly, is at most ``BROADCAST_NODES``) and one partially combined
-    aggregation by destination. Lineage is cut with a reliable checkpoint every
-    ``check_every`` iterations, when convergence (L1 change over those plain
+    holds (1 - d)/N implicitly. Each iteration joins the stored links with x,
+    both partitioned by node, and aggregates by destination, partially combined
+    first. Only those sums are shuffled, and x never passes through the driver.
+    Lineage is cut with a reliable checkpoint every ``check_every`` iterations, when convergence (L1 change over those plain
     iterations below ``tol``) is tested. Between checks the error along the
     slowest direction, which shrinks by exactly ``damping`` per step, is
     removed by power extrapolation (Kamvar et al., 2003),
@@ -58,7 +53,6 @@ def stationary_rank(
         .checkpoint()
     )
     base = (1.0 - damping) / n
-    small = n <= BROADCAST_NODES
     x = spark.createDataFrame([], "s int, x double")
     r = damping**check_every
     done = 0
@@ -66,15 +60,14 @@ def stationary_rank(
     while done < max_iter:
         prev = x
         for _ in range(check_every):
-            side = F.broadcast(x) if small else x
             x = (
-                links.join(side, "s", "left")
+                links.join(x.hint("shuffle_hash"), "s", "left")
                 .groupBy(F.col("t").alias("s"))
                 .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("p") * F.coalesce("x", F.lit(base)))).alias("x"))
             )
         x = x.checkpoint()
         done += check_every
-        pair = x.join(prev.withColumnRenamed("x", "x0"), "s", "full").select(
+        pair = x.join(prev.withColumnRenamed("x", "x0").hint("shuffle_hash"), "s", "full").select(
             "s", F.coalesce("x", F.lit(base)).alias("x"), F.coalesce("x0", F.lit(base)).alias("x0")
         )
         delta = pair.agg(F.sum(F.abs(F.col("x") - F.col("x0")))).first()[0]

@@ -195,3 +195,14 @@ def test_songs_of_one_title_are_recommended_together(spark):
     for r in recommend_songs(log, songs, k=3, rank=2, max_iter=2).collect():
         got.setdefault(r.user_id, {})[r.rank] = r.song_id
     assert got[2] == {1: "S20", 2: "S21", 3: "S22"}
+
+
+def test_rank_vector_is_not_broadcast(spark, monkeypatch):
+    from songlake.operators import graph
+
+    asked = []
+    monkeypatch.setattr(graph.F, "broadcast", lambda df: asked.append(df) or df)
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "a", 1.0), ("b", "c", 1.0)], "src string, dst string, weight double")
+    rank = dict(graph.stationary_rank(edges).collect())
+    assert not asked and abs(sum(rank.values()) - 1) < 1e-9
+    assert rank["b"] > rank["a"] and abs(rank["a"] - rank["c"]) < 1e-9
