@@ -71,3 +71,24 @@ def test_busy_keys_get_narrow_buckets(spark):
     b = S.with_buckets(df, ["k"], rows_per_bucket=100)
     sizes = {r.k: r.n for r in b.groupBy("k", "_bucket").count().groupBy("k").agg(F.max("count").alias("n")).collect()}
     assert sizes["hot"] <= 101 and sizes["cold"] == 6
+
+
+def test_busy_titles_are_paired_in_parts(spark):
+    from collections import Counter
+
+    from songlake.operators.dimensions import pair_titles
+
+    played = spark.createDataFrame([(i, "busy") for i in range(40)] * 2 + [(1, "calm"), (2, "unknown"), (3, None)], "ts long, song string")
+    songs = spark.createDataFrame([(f"S{i}", "busy", "A") for i in range(5)] + [("S9", "calm", None), ("S8", None, "B")], "song_id string, title string, artist_id string")
+    titles = {"busy": [f"S{i}" for i in range(5)], "calm": ["S9"]}
+    want = Counter((r.ts, s) for r in played.collect() for s in titles.get(r.song, [None]))
+    got = pair_titles(played, songs, "left", together=50)
+    assert Counter((r.ts, r.song_id) for r in got.collect()) == want
+    known = Counter({pair: n for pair, n in want.items() if pair[1]})
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        parts = pair_titles(played, songs.hint("merge"), together=50).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert Counter((r.ts, r.song_id) for r in parts) == known
+    assert len({r.task for r in parts if r.song == "busy"}) > 1
