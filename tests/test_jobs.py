@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from songlake.operators import dimensions as D
 from songlake.operators import merge as M
 from songlake.plans import jobs
-from songlake.sources.lake import read_table, table_path
+from songlake.schemas import TABLES
+from songlake.sources.lake import held_setting, read_table, table_path, write_table
 from tests.compare import bag
 from tests.conftest import data_dir
 
@@ -46,8 +47,6 @@ def test_star_schema_refresh_twice_leaves_same_tables(spark, workdir):
 def test_month_reload_keeps_other_months_byte_for_byte(spark, workdir):
     log = spark.read.parquet(f"{_root()}/log_events.parquet")
     songs = D.build_songs(spark.read.parquet(f"{_root()}/song_records.parquet"))
-    from songlake.sources.lake import write_table
-
     write_table(D.build_songplays(log, songs), workdir, "songplays")
     before = _files(table_path(workdir, "songplays"))
     jobs.reload_songplays_month(spark, log, songs, workdir, 2018, 12)
@@ -81,8 +80,6 @@ def test_users_upsert_prefers_later_plays(spark, workdir):
 def test_month_reload_empties_a_month_without_plays(spark, workdir):
     log = spark.read.parquet(f"{_root()}/log_events.parquet")
     songs = D.build_songs(spark.read.parquet(f"{_root()}/song_records.parquet"))
-    from songlake.sources.lake import write_table
-
     write_table(D.build_songplays(log, songs), workdir, "songplays")
     before = _files(table_path(workdir, "songplays"))
     lo, hi = jobs.month_range_ms(2018, 12)
@@ -131,9 +128,18 @@ def test_songplays_counts_a_second_before_matching_titles(spark, capsys):
 
 
 def test_stored_songplays_take_little_more_room_than_their_plays(spark, workdir):
-    from songlake.sources.lake import write_table
-
     write_table(D.build_songplays(*_busy_second(spark)), workdir, "songplays")
     stored = read_table(spark, workdir, "songplays")
     assert stored.count() == stored.select("songplay_id").distinct().count() == 60 * 60 * 50
     assert sum(os.path.getsize(f.removeprefix("file://")) for f in stored.inputFiles()) < 150_000
+
+
+def test_tasks_share_the_folders_of_stored_songs(spark, workdir):
+    ids = ["", "007", "a/b=c%2F", "é ü+", *map(str, range(60))]
+    rows = [(f"S{i}", None if i == 3 else f"title {i}", a, 2000 + i % 2, float(i)) for i, a in enumerate(ids)]
+    write_table(spark.createDataFrame(rows, TABLES["songs"][0].fieldNames()), workdir, "songs")
+    with held_setting(spark, "spark.sql.files.openCostInBytes", "128m"):  # no two files in one split of a plain scan
+        stored = read_table(spark, workdir, "songs")
+        assert stored.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism
+    assert stored.schema["year"].dataType.simpleString() == "bigint"
+    assert bag(stored.select(*TABLES["songs"][0].fieldNames()).collect()) == bag([(*r[:2], r[2] or None, *r[3:]) for r in rows])
