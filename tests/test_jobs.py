@@ -8,7 +8,7 @@ from songlake.operators import dimensions as D
 from songlake.operators import merge as M
 from songlake.plans import jobs
 from songlake.schemas import TABLES
-from songlake.sources.lake import held_setting, read_table, table_path, write_table
+from songlake.sources.lake import add_files, held_setting, read_table, table_path, write_table
 from tests.compare import bag
 from tests.conftest import data_dir
 
@@ -143,3 +143,15 @@ def test_tasks_share_the_folders_of_stored_songs(spark, workdir):
         assert stored.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism
     assert stored.schema["year"].dataType.simpleString() == "bigint"
     assert bag(stored.select(*TABLES["songs"][0].fieldNames()).collect()) == bag([(*r[:2], r[2] or None, *r[3:]) for r in rows])
+
+
+def test_added_files_leave_stored_songs_as_they_are(spark, workdir):
+    names = TABLES["songs"][0].fieldNames()
+    write_table(spark.createDataFrame([("S1", "one", "A", 2000, 1.0), ("S2", "two", "B", 2001, 2.0)], names), workdir, "songs")
+    before = _files(table_path(workdir, "songs"))
+    more = spark.createDataFrame([("S3", "three", "A", 2000, 3.0), ("S4", "four", "C", 2001, 4.0)], names)
+    for _ in range(2):
+        add_files(more, workdir, "songs", "delivery-1")
+    after = _files(table_path(workdir, "songs"))
+    assert len(after) == len(before) + 2 and before.items() <= after.items()
+    assert sorted(r.song_id for r in read_table(spark, workdir, "songs").collect()) == ["S1", "S2", "S3", "S4"]
