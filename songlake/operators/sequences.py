@@ -158,15 +158,19 @@ def user_level_history(log: DataFrame) -> DataFrame:
     )
 
 
+SCANNED = ["user_id", "sessionId", "ts", "itemInSession", "page", "song"]
+
+
 def _session_rows(log: DataFrame) -> DataFrame:
     """Distinct log rows with ``user_id`` and a time bucket per (user, app session).
 
     Buckets are assigned before the dedupe: identical rows get identical
     buckets, and the bucket statistics read the log once instead of
-    repeating the whole-log dedupe.
+    repeating the whole-log dedupe. Columns that no scan needs are compared by
+    their digest.
     """
-    rows = log.withColumn("user_id", C.user_id("userId"))
-    return with_buckets(rows, ["user_id", "sessionId"]).dropDuplicates()
+    rows = with_buckets(log.withColumn("user_id", C.user_id("userId")), ["user_id", "sessionId"])
+    return C.comparable(rows, [*SCANNED, "_bucket"]).dropDuplicates().drop("_rest")
 
 
 def next_song_transitions(log: DataFrame) -> DataFrame:
