@@ -194,24 +194,23 @@ def next_song_transitions(log: DataFrame) -> DataFrame:
 
 def song_feedback(log: DataFrame) -> DataFrame:
     """Thumbs up and down per song, credited to the last play before the rating in its session."""
-    rows = _session_rows(log).select("user_id", "sessionId", "ts", "itemInSession", "page", "song", "_bucket")
-    playing = F.when(C.is_play("page") & F.col("song").isNotNull(), F.struct("ts", "itemInSession", "song"))
+    is_playing, is_rating = C.is_play("page") & F.col("song").isNotNull(), F.col("page").isin(*RATING_PAGES)
+    rows = _session_rows(log).where(is_playing | is_rating)
+    playing = F.when(is_playing, F.struct("ts", "itemInSession", "song"))
     rated = preceding_max(
         rows, ["user_id", "sessionId"], ["ts", "itemInSession"], playing, "last_play", null_keys=True
     )
-    ratings = (
-        rated.where(F.col("page").isin(*RATING_PAGES) & F.col("last_play").isNotNull())
-        .groupBy(F.col("last_play.song").alias("song"))
+    # Plays count for their own song and ratings for the one before, so one pass over the rows counts both.
+    credited = rated.withColumn("song", F.when(is_rating, F.col("last_play.song")).otherwise(F.col("song")))
+    return (
+        credited.where(F.col("song").isNotNull())
+        .groupBy("song")
         .agg(
-            F.count(F.when(F.col("page") == "Thumbs Up", F.lit(1))).alias("ups"),
-            F.count(F.when(F.col("page") == "Thumbs Down", F.lit(1))).alias("downs"),
+            F.count_if(F.col("page") == "Thumbs Up").alias("ups"),
+            F.count_if(F.col("page") == "Thumbs Down").alias("downs"),
+            F.count_if(C.is_play("page")).alias("plays"),
         )
-    )
-    play_counts = rows.where(C.is_play("page") & F.col("song").isNotNull()).groupBy("song").agg(
-        F.count(F.lit(1)).alias("plays")
-    )
-    return ratings.join(play_counts, "song", "left").select(
-        "song", "ups", "downs", F.coalesce("plays", F.lit(0)).cast("long").alias("plays")
+        .where(F.col("ups") + F.col("downs") > 0)
     )
 
 
