@@ -83,11 +83,13 @@ def feed_quality_report(song_records: DataFrame, log: DataFrame) -> DataFrame:
 
 def duplicate_event_report(log: DataFrame) -> DataFrame:
     """Log events delivered more than once: one row per group of identical rows."""
+    shown = ["ts", "userId", "sessionId", "itemInSession", "page"]
     return (
-        log.groupBy(*log.columns)
+        C.comparable(log, shown)
+        .groupBy(*shown, "_rest")
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
-        .select("ts", "userId", "sessionId", "itemInSession", "page", "copies")
+        .select(*shown, "copies")
     )
 
 

@@ -5,6 +5,10 @@ import random
 from pyspark.sql import functions as F
 
 from songlake.operators import sequences as S
+from songlake.operators.learning import churn_training_table
+from songlake.operators.quality import duplicate_event_report
+from songlake.schemas import LOG_EVENT_COLUMNS
+from songlake.streaming.sources import log_table_schema
 
 
 def test_preceding_max_matches_brute_force(spark):
@@ -92,3 +96,30 @@ def test_busy_titles_are_paired_in_parts(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert Counter((r.ts, r.song_id) for r in parts) == known
     assert len({r.task for r in parts if r.song == "busy"}) > 1
+
+
+# Made-up events: two equal ones (one with a length of -0.0), and two that differ in an empty and a missing text only.
+def _repeated_events(spark):
+    rows = [dict.fromkeys(LOG_EVENT_COLUMNS) | {"ts": 1, "userId": "1", "sessionId": 1, "itemInSession": i, "page": "NextSong", "level": "paid"} for i in (0, 0, 1, 1)]
+    for row, length, location in zip(rows, (0.0, -0.0, 1.0, 1.0), ("A", "A", "", None)):
+        row.update(length=length, location=location, song="S")
+    return spark.createDataFrame([tuple(r[c] for c in LOG_EVENT_COLUMNS) for r in rows], log_table_schema())
+
+
+def test_equal_events_are_found_without_shuffling_their_texts(spark, capsys):
+    log = _repeated_events(spark)
+    report = duplicate_event_report(log)
+    assert [tuple(r) for r in report.collect()] == [(1, "1", 1, 0, "NextSong", 2)]
+    for compared in (report, S.next_song_transitions(log), S.song_feedback(log), churn_training_table(log)):
+        compared.explain()
+        shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+        assert shuffles and not any("userAgent" in line for line in shuffles)
+
+
+def test_one_pass_counts_plays_and_ratings(spark):
+    names = ("itemInSession", "page", "song")
+    events = [(0, "Thumbs Up", None), (1, "NextSong", "S"), (2, "Thumbs Up", None), (3, "NextSong", "T"), (4, "NextSong", "S"), (5, "Thumbs Down", "T")]
+    base = dict.fromkeys(LOG_EVENT_COLUMNS) | {"userId": "1", "sessionId": 1}
+    rows = [base | dict(zip(names, e)) | {"ts": e[0]} for e in events]
+    got = S.song_feedback(spark.createDataFrame([tuple(r[c] for c in LOG_EVENT_COLUMNS) for r in rows], log_table_schema()))
+    assert [tuple(r) for r in got.collect()] == [("S", 1, 1, 2)]
