@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from songlake.llm import decontamination, packing, quality_rules, secret_scan, simhash
 from songlake.llm.queries import tokenizer_file
-from songlake.sources.lake import load_input, scratch_root
+from songlake.sources.lake import held_setting, load_input, scratch_root
 
 
 def drop_bad_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -48,11 +48,17 @@ STAGES = [
 ]
 
 
+# Texts can be long, so tasks hand few of them to Python at a time, and hold few bytes of them before writing.
+TEXTS_TOGETHER = 1000
+BYTES_HELD = 32 << 20
+
+
 def run(spark: SparkSession, root: str) -> DataFrame:
     """Applies all stages to the table ``documents``; returns the packed pieces, read from storage."""
     folder = scratch_root(spark, "corpus_pipeline")
     docs = load_input(spark, root, "documents")
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, root).write.parquet(f"{folder}/{number}")
+        with held_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS_TOGETHER)):
+            stage(spark, docs, root).write.option("parquet.block.size", BYTES_HELD).parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
     return docs
