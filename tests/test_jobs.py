@@ -155,3 +155,10 @@ def test_added_files_leave_stored_songs_as_they_are(spark, workdir):
     after = _files(table_path(workdir, "songs"))
     assert len(after) == len(before) + 2 and before.items() <= after.items()
     assert sorted(r.song_id for r in read_table(spark, workdir, "songs").collect()) == ["S1", "S2", "S3", "S4"]
+
+
+def test_stored_rows_of_a_bucket_do_not_meet_in_one_task(spark, capsys):
+    rows = spark.range(10).select(F.col("id").alias("key"), F.lit(0).alias("bucket"))
+    with held_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        M.rows_of_touched_buckets(rows, rows.where("key = 1")).explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
