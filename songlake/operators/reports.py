@@ -319,14 +319,15 @@ def session_funnel_by_platform(log: DataFrame) -> DataFrame:
 def peak_concurrent_plays(log: DataFrame) -> DataFrame:
     """Per UTC hour with a starting play: plays started, the most going on at once, and the first ms of that.
 
-    A play goes on for its ``length``. Starts and ends are added up per
+    A play goes on for its ``length``. Rows that are equal in all columns are
+    found by a digest, which needs little memory. Starts and ends are added up per
     millisecond, so an hour has at most 3.6 million rows to run through however
     many plays it has. What earlier hours leave going on is a running total over
     one row per hour.
     """
     hour_ms = 3_600_000
     ms = F.floor(F.col("length") * 1000)
-    lasting = plays(log).where((F.col("length") > 0) & (F.col("length") < float("inf"))).dropDuplicates()
+    lasting = C.comparable(plays(log).where((F.col("length") > 0) & (F.col("length") < float("inf"))), ["ts", "length"]).dropDuplicates()
     changes = lasting.select(
         F.explode(
             F.array(

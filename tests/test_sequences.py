@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from songlake.operators import sequences as S
 from songlake.operators.learning import churn_training_table
 from songlake.operators.quality import duplicate_event_report
+from songlake.operators.reports import peak_concurrent_plays
 from songlake.schemas import LOG_EVENT_COLUMNS
 from songlake.streaming.sources import log_table_schema
+from tests.conftest import data_dir
 
 
 def test_preceding_max_matches_brute_force(spark):
@@ -123,3 +125,10 @@ def test_one_pass_counts_plays_and_ratings(spark):
     rows = [base | dict(zip(names, e)) | {"ts": e[0]} for e in events]
     got = S.song_feedback(spark.createDataFrame([tuple(r[c] for c in LOG_EVENT_COLUMNS) for r in rows], log_table_schema()))
     assert [tuple(r) for r in got.collect()] == [("S", 1, 1, 2)]
+
+
+def test_concurrent_plays_compare_digests_of_rows(spark, capsys):
+    log = spark.read.parquet(str(data_dir() / "sf0.001" / "log_events.parquet"))
+    peak_concurrent_plays(log).explain()
+    exchanged = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning(ts" in line]
+    assert exchanged and all("_rest" in line and "userAgent" not in line for line in exchanged)
