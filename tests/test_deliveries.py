@@ -187,3 +187,10 @@ def test_audit_counts_planted_key_faults(spark):
     facts = spark.createDataFrame([(1,), (1,), (3,), (4,), (None,)], "user_id int")
     assert tuple(deliveries.audit_keys(users, facts, "user_id").first()) == (5, 1, 1, 2, 2)
     assert tuple(deliveries.audit_keys(users.limit(0), facts.limit(0), "user_id").first()) == (0, 0, 0, 0, 0)
+
+
+def test_compared_events_are_named_by_digests(spark):
+    log = spark.read.parquet(str(data_dir() / "sf0.001" / "log_events.parquet")).limit(5)
+    rows = deliveries.compare_events(log.union(log), log)
+    assert rows.columns == ["date", "event", "in_log", "in_files"]
+    assert rows.agg(F.sum("in_log"), F.sum("in_files")).first() == (10, 5)
