@@ -209,3 +209,12 @@ def test_log_file_reader_reads_both_layouts(spark, workdir):
         fh.write('{"ts": 3, "page": "Home"}\n')
     assert sorted(r.ts for r in FD.read_log_feed(spark, workdir).collect() if r.ts) == [1, 3]
     assert FD.read_log_feed(spark, workdir, mode="DROPMALFORMED").count() == 2
+
+
+def test_only_wanted_columns_of_many_folders_are_read(spark, workdir):
+    rows = [("S1", "T", "A1", 1.0, 1999), ("S2", None, "A2", 2.0, 0), ("S3", "U", "A2", 3.0, 0)]
+    write_table(spark.createDataFrame(rows, "song_id string, title string, artist_id string, duration double, year int"), workdir, "songs")
+    wanted = read_table(spark, workdir, "songs", columns=["artist_id", "song_id"])
+    assert wanted.columns == ["artist_id", "song_id"]
+    assert sorted(map(tuple, wanted.collect())) == [("A1", "S1"), ("A2", "S2"), ("A2", "S3")]
+    assert sorted(r[0] for r in read_table(spark, workdir, "songs", columns=["artist_id"]).collect()) == ["A1", "A2", "A2"]
