@@ -36,6 +36,10 @@ def test_calendar_parts_iso_week_and_sunday_first(spark):
     assert got[-1500].start_time == "1969-12-31 23:59:58"
 
 
+def test_an_unknown_time_has_no_text(spark):
+    assert _parts(spark, [None])[None].start_time is None
+
+
 def test_calendar_ignores_session_time_zone(spark):
     old = spark.conf.get("spark.sql.session.timeZone")
     try:
