@@ -9,7 +9,7 @@ variants give the tables the grain their names promise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from songlake.functions import columns as C
@@ -83,24 +83,29 @@ def build_unique_time(log: DataFrame) -> DataFrame:
 
 
 def _play_columns(log: DataFrame) -> DataFrame:
-    sec = C.epoch_second("ts")
-    parts = C.time_parts(sec)
+    return _untimed_plays(log).select("*", *_second_parts())
+
+
+def _untimed_plays(log: DataFrame) -> DataFrame:
     return plays(log).select(
-        sec.alias("sec"),
+        C.epoch_second("ts").alias("sec"),
         "song",
-        parts["start_time"].alias("start_time"),
         C.user_id("userId").alias("user_id"),
         "level",
         F.col("sessionId").alias("session_id"),
         "location",
         F.col("userAgent").alias("user_agent"),
-        parts["year"].alias("year"),
-        parts["month"].alias("month"),
         "artist",
         "length",
     )
 
 
+def _second_parts() -> list[Column]:
+    """What the fact shows of the time of a play, from its second ``sec``."""
+    parts = C.time_parts("sec")
+    return [parts[name].alias(name) for name in ("start_time", "year", "month")]
+
+
 FACT_COLUMNS = [
     "start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location",
     "user_agent", "year", "month",
@@ -154,10 +159,14 @@ def build_songplays(log: DataFrame, songs: DataFrame) -> DataFrame:
     second. Because the time dimension holds one row per play, a play in a
     second with k plays appears k times. Each play gets its k from a
     pre-aggregated count first, then its songs, and is repeated last, so only
-    single plays are shuffled, not the many rows they turn into.
+    single plays are shuffled, not the many rows they turn into. Texts of the
+    time are made once per second, not for every row. Seconds and songs are
+    hashed, so that a task never has to sort all plays of a popular title.
     """
     per_second = plays(log).groupBy(C.epoch_second("ts").alias("sec")).agg(F.count(F.lit(1)).alias("k"))
-    matched = _with_songs(_play_columns(log).join(per_second, "sec", "inner"), songs)
+    seconds = per_second.select("*", *_second_parts()).hint("shuffle_hash")
+    played = _untimed_plays(log).drop("artist", "length").join(seconds, "sec", "inner")
+    matched = _with_songs(played, songs.hint("shuffle_hash"))
     repeated = matched.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("k"))))
     return _with_id(repeated)
 

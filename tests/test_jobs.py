@@ -162,3 +162,10 @@ def test_stored_rows_of_a_bucket_do_not_meet_in_one_task(spark, capsys):
     with held_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         M.rows_of_touched_buckets(rows, rows.where("key = 1")).explain()
     assert "BroadcastHashJoin" in capsys.readouterr().out
+
+
+def test_plays_of_a_popular_title_are_not_sorted(spark, capsys):
+    log, records = (spark.read.parquet(str(data_dir() / "sf0.001" / f"{name}.parquet")) for name in ("log_events", "song_records"))
+    with held_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        D.build_songplays(log, D.build_songs(records)).explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
