@@ -201,7 +201,10 @@ def strict_candidates(song_records: DataFrame) -> DataFrame:
 
 
 def strict_matches(log: DataFrame, song_records: DataFrame) -> DataFrame:
-    """Plays matched on title, artist name and duration together (NULLs never match)."""
+    """Plays matched on title, artist name and duration together (NULLs never match).
+
+    The songs are hashed, so that a task never has to sort all plays of a popular one.
+    """
     c = strict_candidates(song_records).select(
         F.col("title").alias("song"),
         F.col("artist_name").alias("artist"),
@@ -209,7 +212,7 @@ def strict_matches(log: DataFrame, song_records: DataFrame) -> DataFrame:
         "song_id",
         "artist_id",
     )
-    return _play_columns(log).join(c, ["song", "artist", "length"], "inner")
+    return _play_columns(log).join(c.hint("shuffle_hash"), ["song", "artist", "length"], "inner")
 
 
 def build_songplays_strict(log: DataFrame, song_records: DataFrame) -> DataFrame:

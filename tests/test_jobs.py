@@ -168,4 +168,5 @@ def test_plays_of_a_popular_title_are_not_sorted(spark, capsys):
     log, records = (spark.read.parquet(str(data_dir() / "sf0.001" / f"{name}.parquet")) for name in ("log_events", "song_records"))
     with held_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         D.build_songplays(log, D.build_songs(records)).explain()
+        D.build_songplays_strict(log, records).explain()
     assert "SortMergeJoin" not in capsys.readouterr().out
