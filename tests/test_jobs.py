@@ -158,7 +158,7 @@ def test_added_files_leave_stored_songs_as_they_are(spark, workdir):
 
 
 def test_stored_rows_of_a_bucket_do_not_meet_in_one_task(spark, capsys):
-    rows = spark.range(10).select(F.col("id").alias("key"), F.lit(0).alias("bucket"))
+    rows = spark.range(10).select(F.col("id").alias("key"), (F.col("id") % 4).alias("bucket"))
     with held_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         M.rows_of_touched_buckets(rows, rows.where("key = 1")).explain()
     assert "BroadcastHashJoin" in capsys.readouterr().out
